@@ -83,7 +83,7 @@ def _entity_value(raw: Column, vtype: Column, dialect: str) -> Column:
     empty_nested = vtype.isin("ARRAY", "OBJECT") & raw.isin("[]", "{}")
     if dialect == "malware":
         number_zero = ~vtype.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT", "VOID") & (
-            F.try_cast(raw, "double") == 0
+            raw.try_cast("double") == 0
         )
         rendered = (
             F.when(vtype.isNull() | (vtype == "VOID"), F.lit(None))
@@ -141,7 +141,7 @@ def rdap_fields(dialect: str = "malware", strip: str = "charset") -> list[Column
     fields = [domain_field(F.col("raw.domain_name"), strip)]
     for role, keys in RDAP_ENTITY_KEYS.items():
         role_raw = entities[role]
-        is_list = variant_type(F.try_variant_get(member_value(root, "entities"), f"$['{role}']")) == "ARRAY"
+        is_list = variant_type(F.try_variant_get(member_value(root, "entities"), f"$['{role}']", "variant")) == "ARRAY"
         fields.append(render_entities(F.when(is_list, role_raw), keys, role, dialect))
     for name in RDAP_LIST_FIELDS:
         items = F.when(member_type(root, name) == "ARRAY", string_list(member_raw(root, name)))
@@ -174,7 +174,7 @@ def render_soa(root: str, key: str) -> Column:
     soa = member_value(root, key)
 
     def part(k: str) -> Column:
-        value = variant_string(F.try_variant_get(soa, f"$['{k}']"))
+        value = variant_string(F.try_variant_get(soa, f"$['{k}']", "variant"))
         return F.concat(F.lit(f"{k}: "), F.coalesce(value, F.lit(NA)))
 
     body = F.concat(part("primary_ns"), F.lit(" | "), part("resp_mailbox_dname"))

@@ -196,7 +196,7 @@ def dns_ingest_view(parsed: DataFrame) -> DataFrame:
         F.col("raw.domain_name").alias("domain_name"),
         _when_type(root, "MX", "OBJECT", ordered_keys(member_raw(root, "MX"))).alias("mx_hosts"),
         dns_ns_hosts().alias("ns_hosts"),
-        F.when(variant_type(soa) == "OBJECT", variant_string(F.try_variant_get(soa, "$.primary_ns"))).alias(
+        F.when(variant_type(soa) == "OBJECT", variant_string(F.try_variant_get(soa, "$.primary_ns", "variant"))).alias(
             "soa_primary_ns"
         ),
         _when_type(root, "A", "ARRAY", F.json_array_length(member_raw(root, "A"))).cast("int").alias("a_count"),
