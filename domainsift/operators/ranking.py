@@ -51,27 +51,33 @@ def add_rank(
     rank_col: str = "rank",
     partition_by: Sequence[str] = (),
     prefix_chars: int | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: 1-based position of each row within ``partition_by``.
 
-    ``order`` must be a hex digest column (see :func:`seeded_hash`);
-    ``tiebreak`` columns make the order total when digests collide.
-    ``partition_by`` columns must have few distinct values (labels, epochs,
-    tasks): the offset table holds one row per (group, bucket).
+    By default ``order`` must be a hex digest column (see :func:`seeded_hash`)
+    and rows are bucketed by its prefix. Any other order needs an explicit
+    ``bucket`` column that preserves it (``bucket(a) < bucket(b)`` implies
+    ``a < b``), such as a string prefix for string order. ``tiebreak`` columns
+    make the order total. ``partition_by`` columns must have few distinct
+    values (labels, epochs, tasks): the offset table holds one row per
+    (group, bucket).
     """
     part = list(partition_by)
-    if prefix_chars is None:
-        prefix_chars = prefix_chars_for(df.count())
     h_col, b_col, off_col = "__h", "__bucket", "__offset"
-    hashed = df.withColumn(h_col, order).withColumn(
-        b_col, F.conv(F.substring(F.col(h_col), 1, prefix_chars), 16, 10).cast("int")
-    )
+    hashed = df.withColumn(h_col, order)
+    if bucket is None:
+        if prefix_chars is None:
+            prefix_chars = prefix_chars_for(df.count())
+        bucket = F.conv(F.substring(F.col(h_col), 1, prefix_chars), 16, 10).cast("int")
+    hashed = hashed.withColumn(b_col, bucket)
     counts = hashed.groupBy(*part, b_col).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*part).orderBy(b_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *part, b_col, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(off_col)
     )
-    # The offset table has at most 16**prefix_chars rows per group.
+    # The offset table has one row per (group, bucket): at most 16**prefix_chars per group
+    # for digest buckets, and the number of distinct two-code-point prefixes for string buckets.
     joined = hashed.join(F.broadcast(offsets), [*part, b_col], "inner")
     within = Window.partitionBy(*part, b_col).orderBy(F.col(h_col), *[F.col(c) for c in tiebreak])
     return joined.withColumn(rank_col, (F.col(off_col) + F.row_number().over(within)).cast("bigint")).drop(

@@ -140,7 +140,9 @@ def assign_batches(
     Rows are not repeated to even out shards, so shard sizes differ by at
     most one and only the last batch of a shard may be short.
     """
-    per_epoch = df.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))).cast("int"))
+    per_epoch = df.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs)))).withColumn(
+        "epoch", F.col("epoch").cast("int")
+    )
     h = seeded_hash(F.concat_ws(":", F.lit("epoch"), F.col("epoch").cast("string"), F.col(key).cast("string")), seed)
     ranked = add_rank(per_epoch, h, [key], "__rank", ["epoch"])
     position = F.col("__rank") - 1
