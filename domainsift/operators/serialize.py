@@ -131,29 +131,53 @@ def render_list(items: Column, name: str) -> Column:
     return field(name, F.when(F.size(kept) > 0, F.array_join(kept, ", ")))
 
 
-def rdap_fields(dialect: str = "malware", strip: str = "charset") -> list[Column]:
-    """Rendered fields of a parsed RDAP document (see ``sources.records.parse_docs``)."""
+# Column (flattened field name) behind each rendered RDAP field.
+RDAP_FIELD_COLUMNS = {
+    "domain": "domain_name",
+    **{role: f"entities.{role}" for role in RDAP_ENTITY_KEYS},
+    **{name: name for name in RDAP_LIST_FIELDS},
+}
+# Column behind each rendered DNS field.
+DNS_FIELD_COLUMNS = {"domain": "domain_name", "MX": "MX", "NS": "NS", "SOA": "SOA", "zone_SOA": "zone_SOA", "remarks": "remarks"}
+
+
+def _masked(name: str, rendered: Column, available: dict | None, columns: dict) -> Column:
+    """``rendered``, or ``"<name>: NA"`` where the field's column was pruned."""
+    if available is None or columns[name] not in available:
+        return rendered
+    return F.when(available[columns[name]], rendered).otherwise(F.lit(f"{name}: {NA}"))
+
+
+def rdap_fields(dialect: str = "malware", strip: str = "charset", available: dict | None = None) -> list[Column]:
+    """Rendered fields of a parsed RDAP document (see ``sources.records.parse_docs``).
+
+    ``available`` maps a column name to a boolean column; where it is false
+    the field renders as ``NA``, as a pruned column does.
+    """
     root = "rdap"
     entities = F.when(
         member_type(root, "entities") == "OBJECT",
         F.from_json(member_raw(root, "entities"), "map<string,string>"),
     )
-    fields = [domain_field(F.col("raw.domain_name"), strip)]
+    fields = [_masked("domain", domain_field(F.col("raw.domain_name"), strip), available, RDAP_FIELD_COLUMNS)]
     for role, keys in RDAP_ENTITY_KEYS.items():
         role_raw = entities[role]
         is_list = variant_type(F.try_variant_get(member_value(root, "entities"), f"$['{role}']", "variant")) == "ARRAY"
-        fields.append(render_entities(F.when(is_list, role_raw), keys, role, dialect))
+        rendered = render_entities(F.when(is_list, role_raw), keys, role, dialect)
+        fields.append(_masked(role, rendered, available, RDAP_FIELD_COLUMNS))
     for name in RDAP_LIST_FIELDS:
         items = F.when(member_type(root, name) == "ARRAY", string_list(member_raw(root, name)))
-        fields.append(render_list(items, name))
+        fields.append(_masked(name, render_list(items, name), available, RDAP_FIELD_COLUMNS))
     return fields
 
 
-def rdap_text(parsed: DataFrame, dialect: str = "malware", out: str = "text", strip: str = "charset") -> DataFrame:
+def rdap_text(
+    parsed: DataFrame, dialect: str = "malware", out: str = "text", strip: str = "charset", available: dict | None = None
+) -> DataFrame:
     """Add the serialised RDAP text of every parsed document."""
     if dialect not in DIALECTS:
         raise ValueError(f"unknown dialect {dialect!r}")
-    return parsed.withColumn(out, record_text(rdap_fields(dialect, strip)))
+    return parsed.withColumn(out, record_text(rdap_fields(dialect, strip, available)))
 
 
 # ----------------------------------------------------------------------- DNS
@@ -192,18 +216,19 @@ def render_remarks(root: str, key: str = "remarks") -> Column:
     return field(key, F.when(F.size(pairs) > 0, F.array_join(pairs, " | ")))
 
 
-def dns_fields(strip: str = "charset") -> list[Column]:
+def dns_fields(strip: str = "charset", available: dict | None = None) -> list[Column]:
     root = "dns"
-    return [
-        domain_field(F.col("raw.domain_name"), strip),
-        render_hosts(root, "MX"),
-        render_hosts(root, "NS"),
-        render_soa(root, "SOA"),
-        render_soa(root, "zone_SOA"),
-        render_remarks(root),
-    ]
+    fields = {
+        "domain": domain_field(F.col("raw.domain_name"), strip),
+        "MX": render_hosts(root, "MX"),
+        "NS": render_hosts(root, "NS"),
+        "SOA": render_soa(root, "SOA"),
+        "zone_SOA": render_soa(root, "zone_SOA"),
+        "remarks": render_remarks(root),
+    }
+    return [_masked(name, col, available, DNS_FIELD_COLUMNS) for name, col in fields.items()]
 
 
-def dns_text(parsed: DataFrame, out: str = "text", strip: str = "charset") -> DataFrame:
+def dns_text(parsed: DataFrame, out: str = "text", strip: str = "charset", available: dict | None = None) -> DataFrame:
     """Add the serialised DNS text of every parsed document."""
-    return parsed.withColumn(out, record_text(dns_fields(strip)))
+    return parsed.withColumn(out, record_text(dns_fields(strip, available)))
