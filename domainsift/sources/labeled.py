@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 TEXT_COLUMN = {"domain": "domain_name", "rdap": "input_string", "dns": "input_string", "geo": "input_string"}
 
 # Quoting that keeps commas, quotes, line breaks and literal words such as NA intact.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def text_column(modality: str) -> str:
