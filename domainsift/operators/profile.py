@@ -111,22 +111,26 @@ def missing_profile(cells_df: DataFrame, sources: Sequence[str] = SOURCES) -> Da
 
     ``seen`` tells whether the column occurs (present or not) in a document of
     that source; a column never seen in a source is missing in all its rows.
-    Source row counts (one number per source) are collected; the rest stays
-    distributed.
+    One pass: a single aggregate keyed by (column, source), whose rows are
+    per-column statistics and are collected. Every document has exactly one
+    ``domain_name`` cell, so its counts are the source row counts.
     """
-    rows = {r["source"]: r["count"] for r in cells_df.groupBy("source").count().collect()}
-    counts = exploded_cells(cells_df).groupBy("column", "source").agg(F.count_if(~F.col("missing")).alias("present"))
-    per_col = counts.groupBy("column").agg(F.map_from_entries(F.collect_list(F.struct("source", "present"))).alias("m"))
-    rows_map = F.create_map(*[x for s in sources for x in (F.lit(s), F.lit(int(rows.get(s, 0))))])
-    out = per_col.select("column", "m", F.explode(F.array(*[F.lit(s) for s in sources])).alias("source"))
-    n = rows_map[F.col("source")]
-    present = F.coalesce(F.col("m")[F.col("source")], F.lit(0))
-    return out.select(
-        "column",
-        "source",
-        n.cast("bigint").alias("rows"),
-        (n - present).cast("bigint").alias("missing"),
-        F.col("m")[F.col("source")].isNotNull().alias("seen"),
+    stats = (
+        exploded_cells(cells_df)
+        .groupBy("column", "source")
+        .agg(F.count(F.lit(1)).alias("cells"), F.count_if(~F.col("missing")).alias("present"))
+        .collect()
+    )
+    rows = {r["source"]: r["cells"] for r in stats if r["column"] == "domain_name"}
+    present = {(r["column"], r["source"]): r["present"] for r in stats}
+    columns = sorted({r["column"] for r in stats})
+    out = [
+        (c, s, rows.get(s, 0), rows.get(s, 0) - present.get((c, s), 0), (c, s) in present)
+        for c in columns
+        for s in sources
+    ]
+    return cells_df.sparkSession.createDataFrame(
+        out, "column string, source string, rows bigint, missing bigint, seen boolean"
     )
 
 

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
-# Rows per bucket to aim for; buckets are numbered inside one task each.
-TARGET_BUCKET_ROWS = 2_000_000
-MAX_PREFIX_CHARS = 5
+# Hex characters of the digest used as bucket: 16**4 = 65,536 buckets, so at 10**11 rows
+# a bucket holds about 1.5 million rows and the offset table stays near 1 MB.
+DEFAULT_PREFIX_CHARS = 4
 
 
 def seeded_hash(key: Column | str, seed: int = DEFAULT_SEED, salt: str | None = None) -> Column:
@@ -36,14 +36,6 @@ def seeded_hash(key: Column | str, seed: int = DEFAULT_SEED, salt: str | None =
     return F.md5(F.concat_ws(":", *parts))
 
 
-def prefix_chars_for(rows: int) -> int:
-    """Hex prefix length that keeps buckets near ``TARGET_BUCKET_ROWS`` rows."""
-    chars = 1
-    while chars < MAX_PREFIX_CHARS and rows / (16**chars) > TARGET_BUCKET_ROWS:
-        chars += 1
-    return chars
-
-
 def add_rank(
     df: DataFrame,
     order: Column,
@@ -67,9 +59,8 @@ def add_rank(
     h_col, b_col, off_col = "__h", "__bucket", "__offset"
     hashed = df.withColumn(h_col, order)
     if bucket is None:
-        if prefix_chars is None:
-            prefix_chars = prefix_chars_for(df.count())
-        bucket = F.conv(F.substring(F.col(h_col), 1, prefix_chars), 16, 10).cast("int")
+        chars = DEFAULT_PREFIX_CHARS if prefix_chars is None else prefix_chars
+        bucket = F.conv(F.substring(F.col(h_col), 1, chars), 16, 10).cast("int")
     hashed = hashed.withColumn(b_col, bucket)
     counts = hashed.groupBy(*part, b_col).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*part).orderBy(b_col).rowsBetween(Window.unboundedPreceding, -1)

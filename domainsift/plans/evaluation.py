@@ -21,6 +21,7 @@ from domainsift.operators.metrics import (
     sigmoid,
     softplus,
 )
+from domainsift.session import materialize
 from domainsift.tables import read_table
 
 MODEL_KEY = ["modality", "task", "model"]
@@ -56,9 +57,14 @@ def evaluation_report(hist: DataFrame) -> DataFrame:
     )
 
 
+def stored_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The margin histogram, stored once: both the counts and the AUC read it."""
+    return materialize(margin_histogram(read_table(spark, data_dir, "val_logits")), "margin_histogram")
+
+
 def evaluate_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per evaluated model: confusion counts, accuracy, precision, recall, F1, log loss and ROC AUC."""
-    return evaluation_report(margin_histogram(read_table(spark, data_dir, "val_logits")))
+    return evaluation_report(stored_histogram(spark, data_dir))
 
 
 def logits_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +77,7 @@ def logits_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC points of every evaluated model without collinear interior points."""
-    pts = roc_points(margin_histogram(read_table(spark, data_dir, "val_logits")), MODEL_KEY, "d")
+    pts = roc_points(stored_histogram(spark, data_dir), MODEL_KEY, "d")
     return pts.withColumn("threshold", sigmoid(F.col("threshold")))
 
 
@@ -87,7 +93,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
         F.least(F.greatest(logit_margin(F.col("logits")), F.lit(-APPROX_MARGIN_LIMIT)), F.lit(APPROX_MARGIN_LIMIT))
         / APPROX_BIN_WIDTH
     ).cast("int")
-    hist = score_histogram(df.select(*MODEL_KEY, "label", binned.alias("bin")), MODEL_KEY, "bin")
+    hist = materialize(score_histogram(df.select(*MODEL_KEY, "label", binned.alias("bin")), MODEL_KEY, "bin"), "auc_bins")
     rows = hist.groupBy(*MODEL_KEY).agg(F.sum(F.col("pos") + F.col("neg")).cast("bigint").alias("rows"))
     auc = roc_auc_from_histogram(hist, MODEL_KEY, "bin").withColumnRenamed("roc_auc", "auc_estimate")
     return rows.join(auc, MODEL_KEY).select(*MODEL_KEY, "rows", "auc_estimate")

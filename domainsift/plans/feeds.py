@@ -9,7 +9,7 @@ from domainsift.operators import tokens
 from domainsift.operators.sampling import assign_batches, split_random, split_stratified as stratify
 from domainsift.operators.sketches import approx_distinct, approx_quantiles
 from domainsift.plans.datasets import BENIGN_FEEDS, DOMAIN_TASKS
-from domainsift.session import new_output_path
+from domainsift.session import materialize, new_output_path
 from domainsift.tables import read_table
 
 # Feeds whose names make up the vocabulary training text.
@@ -88,7 +88,7 @@ def trigram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _encode(spark: SparkSession, data_dir: str, strategy: str) -> DataFrame:
     feeds = _feeds(spark, data_dir)
-    vocab = tokens.build_vocab(vocab_text(feeds), "domain_name", strategy, TRIGRAM)
+    vocab = materialize(tokens.build_vocab(vocab_text(feeds), "domain_name", strategy, TRIGRAM), f"{strategy}_vocabulary")
     rows = feeds.filter(F.col("domain_name").isNotNull()).select("line_no", "domain_name", feed_label().alias("label"))
     enc = tokens.encode(rows, vocab, "domain_name", "line_no", NAME_MAX_LENGTH, strategy, TRIGRAM, keep=["label"])
     return enc.select("line_no", "input_ids", "attention_mask", "label")

@@ -10,15 +10,18 @@ from domainsift.session import new_output_path
 from domainsift.sources.records import (
     dns_ingest_view,
     dns_typed,
+    dns_typed_view,
     parse_docs,
     quarantine,
     rdap_ingest_view,
     rdap_typed,
+    rdap_typed_view,
     write_ingest,
 )
 from domainsift.tables import read_table
 
 INGEST_VIEWS = {"rdap": rdap_ingest_view, "dns": dns_ingest_view}
+STORED_VIEWS = {"rdap": rdap_typed_view, "dns": dns_typed_view}
 TYPED_TABLES = {"rdap": rdap_typed, "dns": dns_typed}
 
 
@@ -32,9 +35,8 @@ def _ingest_query(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     exports = read_table(spark, data_dir, f"{root}_docs")
     typed_path = new_output_path(spark, f"{root}_typed")
     ingest_exports(exports, root, typed_path, new_output_path(spark, f"{root}_quarantine"))
-    # The per-line view is computed from the export itself so it keeps the
-    # raw-text key order; the stored typed table holds the same documents.
-    return INGEST_VIEWS[root](parse_docs(exports, root))
+    # Read back the stored typed table: the documents are parsed once, by the write.
+    return STORED_VIEWS[root](spark.read.parquet(typed_path))
 
 
 def ingest_rdap_docs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -208,3 +208,25 @@ def write_ingest(parsed_typed: DataFrame, bad_lines: DataFrame, typed_path: str,
     """Append the typed table and the quarantine table as Parquet."""
     parsed_typed.write.mode("append").parquet(typed_path)
     bad_lines.write.mode("append").parquet(quarantine_path)
+
+
+def rdap_typed_view(typed: DataFrame) -> DataFrame:
+    """Per-line columns of a stored typed RDAP table (roles keep document order)."""
+    return typed.select(
+        "line_no", "source", F.col("exported_at").cast("timestamp_ntz").alias("exported_at"), "oid", "domain_name",
+        "dnssec", "nameservers", "status", F.map_keys("entities").alias("roles"),
+    )
+
+
+def dns_typed_view(typed: DataFrame) -> DataFrame:
+    """Per-line columns of a stored typed DNS table (host and remark order kept)."""
+    soa = F.col("SOA")
+    primary = F.try_variant_get(soa, "$.primary_ns", "variant")
+    return typed.select(
+        "line_no", "source", F.col("exported_at").cast("timestamp_ntz").alias("exported_at"), "oid", "domain_name",
+        F.map_keys("MX").alias("mx_hosts"),
+        F.coalesce(F.map_keys("NS"), F.col("NS_list")).alias("ns_hosts"),
+        F.when(variant_type(soa) == "OBJECT", variant_string(primary)).alias("soa_primary_ns"),
+        F.when(F.col("A").isNotNull(), F.size("A")).cast("int").alias("a_count"),
+        F.map_keys("remarks").alias("remark_keys"),
+    )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from domainsift.operators.model import score
-from domainsift.sources.records import dns_typed, parse_docs, quarantine, rdap_typed
+from domainsift.sources.records import dns_typed, dns_typed_view, parse_docs, quarantine, rdap_typed, rdap_typed_view
 
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int = 1) -> DataFrame:
@@ -62,27 +62,12 @@ def ingest_stream(stream: DataFrame, root: str, typed_path: str, quarantine_path
 
 def rdap_ingested_view(typed: DataFrame) -> DataFrame:
     """Per-line columns of the typed RDAP table."""
-    return typed.select(
-        "line_no", "source", F.col("exported_at").cast("timestamp_ntz").alias("exported_at"), "oid", "domain_name",
-        "dnssec", "nameservers", "status", F.map_keys("entities").alias("roles"),
-    )
+    return rdap_typed_view(typed)
 
 
 def dns_ingested_view(typed: DataFrame) -> DataFrame:
     """Per-line columns of the typed DNS table."""
-    soa = F.col("SOA")
-    primary = F.try_variant_get(soa, "$.primary_ns", "variant")
-    return typed.select(
-        "line_no", "source", F.col("exported_at").cast("timestamp_ntz").alias("exported_at"), "oid", "domain_name",
-        F.map_keys("MX").alias("mx_hosts"),
-        F.coalesce(F.map_keys("NS"), F.col("NS_list")).alias("ns_hosts"),
-        F.when(
-            F.regexp_extract(F.schema_of_variant(soa), r"^([A-Z]+)", 1) == "OBJECT",
-            F.when(F.schema_of_variant(primary) == "STRING", F.try_variant_get(primary, "$", "string")),
-        ).alias("soa_primary_ns"),
-        F.size("A").cast("int").alias("a_count"),
-        F.map_keys("remarks").alias("remark_keys"),
-    ).withColumn("a_count", F.when(F.col("a_count") >= 0, F.col("a_count")))
+    return dns_typed_view(typed)
 
 
 # ---------------------------------------------------------- daily counts
