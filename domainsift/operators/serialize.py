@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domainsift.functions.jsondoc import variant_string, variant_type
+from domainsift.functions.jsondoc import let, variant_string, variant_type
 from domainsift.functions.text import NA, field, join_or_na, normalize_domain, record_text
 from domainsift.sources.records import member_raw, member_type, member_value, ordered_keys, string_list
 
@@ -115,11 +115,12 @@ def render_entities(role_raw: Column, keys: Sequence[str], name: str, dialect: s
     typed_items = F.from_json(role_raw, "array<map<string,variant>>")
 
     def entity(raw_e: Column, typed_e: Column) -> Column:
-        parts = [
-            F.concat(F.lit(f"{k}: "), F.coalesce(_entity_value(raw_e[k], variant_type(typed_e[k]), dialect), F.lit(NA)))
-            for k in keys
-        ]
-        return F.concat_ws(" | ", *parts)
+        def part(k: str) -> Column:
+            bound = F.struct(raw_e[k].alias("raw"), variant_type(typed_e[k]).alias("vtype"))
+            value = let(bound, lambda b: _entity_value(b["raw"], b["vtype"], dialect))
+            return F.concat(F.lit(f"{k}: "), F.coalesce(value, F.lit(NA)))
+
+        return F.concat_ws(" | ", *[part(k) for k in keys])
 
     rendered = F.zip_with(raw_items, typed_items, entity)
     return field(name, F.when(F.size(rendered) > 0, F.array_join(rendered, " ; ")))
