@@ -35,24 +35,9 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _kind(first: Column) -> Column:
-    return (
-        F.when(first == '"', F.lit("STRING"))
-        .when(first == "{", F.lit("OBJECT"))
-        .when(first == "[", F.lit("ARRAY"))
-        .when(first.isin("t", "f"), F.lit("BOOLEAN"))
-        .when(first == "n", F.lit("VOID"))
-        .when(first.isNotNull(), F.lit("NUMBER"))
-    )
-
-
 def variant_type(v: Column) -> Column:
-    """Kind of a variant: OBJECT, ARRAY, STRING, BOOLEAN, NUMBER or VOID (JSON null); null when absent.
-
-    Read from the first character of its JSON text, which is far cheaper than
-    building the full ``schema_of_variant`` string for every value.
-    """
-    return let(F.substring(F.to_json(v), 1, 1), _kind)
+    """Upper-case type name of a variant: OBJECT, ARRAY, STRING, BOOLEAN, BIGINT, ..., VOID (JSON null)."""
+    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
 
 
 def is_variant_object(v: Column) -> Column:
