@@ -196,3 +196,67 @@ def approx_top_name_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     total = parsed.count()
     hosts = parsed.select(F.explode("hosts").alias("host")).filter(F.col("host").isNotNull())
     return heavy_hitters(hosts, "host", total, TOP_HOST_REPORT_SHARE).select("host", "count_estimate")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_DNS_PROFILE_SQL = """
+WITH d AS (SELECT line_no, source, doc FROM dns_docs WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'),
+cells AS (
+  SELECT source, 'domain_name' AS col, coalesce(json_type(doc, '$.domain_name'), 'NULL') = 'NULL' AS missing FROM d
+  UNION ALL
+  SELECT source, k AS col, json_type(json_extract(doc, '$.dns'), '$."' || k || '"') = 'NULL' AS missing
+  FROM (SELECT source, doc, unnest(json_keys(doc, '$.dns')) AS k FROM d WHERE json_type(doc, '$.dns') = 'OBJECT')
+),
+n AS (SELECT source, count(*) AS n FROM d GROUP BY source),
+present AS (SELECT col, source, count(*) FILTER (WHERE NOT missing) AS p, count(*) AS seen FROM cells GROUP BY col, source),
+grid AS (SELECT col, unnest(['benign', 'malware', 'phishing']) AS source FROM (SELECT DISTINCT col FROM cells))
+SELECT g.col AS "column", g.source, CAST(coalesce(n.n, 0) AS BIGINT) AS rows,
+       CAST(coalesce(n.n, 0) - coalesce(p.p, 0) AS BIGINT) AS missing, p.seen IS NOT NULL AS seen
+FROM grid g LEFT JOIN n USING (source) LEFT JOIN present p USING (col, source)
+"""
+
+_DNS_RATES_SQL = f"""
+WITH prof AS ({_DNS_PROFILE_SQL}),
+t AS (SELECT unnest(['malware', 'phishing']) AS task)
+SELECT t.task, b."column",
+       b.missing AS a, b.rows - b.missing AS b, m.missing AS c, m.rows - m.missing AS d,
+       b.missing / b.rows AS rate_benign, m.missing / m.rows AS rate_malicious
+FROM t JOIN prof m ON m.source = t.task JOIN prof b ON b."column" = m."column" AND b.source = 'benign'
+WHERE b.seen OR m.seen
+"""
+
+# Missing cells per DNS member and source.
+DNS_MISSING_PROFILE_SQL = f"""
+SELECT "column", source, rows, missing, 100.0 * missing / rows AS missing_pct FROM ({_DNS_PROFILE_SQL})
+"""
+
+# Per-source summary of the DNS export.
+DNS_TABLE_SUMMARY_SQL = f"""
+SELECT source, max(rows) AS rows, count(*) AS columns, count(*) FILTER (WHERE missing > 0) AS any_missing,
+       count(*) FILTER (WHERE missing = rows) AS all_missing
+FROM ({_DNS_PROFILE_SQL}) GROUP BY source
+"""
+
+# Cohen's h per task and DNS member.
+DNS_MISSING_EFFECT_SIZE_SQL = f"""
+SELECT task, "column", rate_benign, rate_malicious,
+       abs(2 * asin(sqrt(rate_malicious)) - 2 * asin(sqrt(rate_benign))) AS h,
+       abs(2 * asin(sqrt(rate_malicious)) - 2 * asin(sqrt(rate_benign))) < 0.2 AS small
+FROM ({_DNS_RATES_SQL})
+"""
+
+# Keep or drop per task and DNS member.
+DNS_PRUNE_DECISIONS_SQL = f"""
+SELECT task, "column", rate_benign, rate_malicious,
+       CASE WHEN "column" IN ('A', 'dnssec', 'sources') THEN 'drop'
+            WHEN "column" = 'MX' OR (task = 'phishing' AND "column" IN ('NS', 'SOA')) THEN 'keep'
+            WHEN rate_benign > 0.7 OR rate_malicious > 0.7 THEN 'drop' ELSE 'keep' END AS decision
+FROM ({_DNS_RATES_SQL})
+"""
+
+# Which class each DNS member occurs in, per task.
+DNS_COLUMN_ALIGNMENT_SQL = f"""
+SELECT task, "column", CASE WHEN b > 0 AND d > 0 THEN 'both' WHEN b > 0 THEN 'benign_only' ELSE 'malicious_only' END AS side
+FROM ({_DNS_RATES_SQL}) WHERE b > 0 OR d > 0
+"""

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from domainsift.plans import profiling as P
+from tests.oracle import assert_matches
 
 SOURCES = ("benign", "malware", "phishing")
 
@@ -184,7 +185,7 @@ def test_flat_cells_and_singletons(spark, sf):
                 expect[(line_no, c)] = _compact(v)
     got = {(r.line_no, r.column): r.value for r in P.rdap_flat_cells(spark, sf).collect()}
     assert got.keys() == expect.keys()
-    bad = [(k, got[k], expect[k]) for k in expect if json.loads(got[k]) != json.loads(expect[k])]
+    bad = [(k, got[k], expect[k]) for k in expect if got[k] != expect[k]]
     assert not bad, bad[:3]
     per_col = collections.defaultdict(list)
     for (line_no, c), v in expect.items():
@@ -249,3 +250,17 @@ def test_value_counts_cover_sparse_columns(spark, sf, root):
             assert r["count"] == (a if r.label == 0 else c)
     per_group = collections.Counter((r.task, r.column, r.label) for r in rows)
     assert max(per_group.values()) <= 5
+
+
+SQL_ORACLES = [
+    (P.dns_missing_profile, P.DNS_MISSING_PROFILE_SQL),
+    (P.dns_table_summary, P.DNS_TABLE_SUMMARY_SQL),
+    (P.dns_missing_effect_size, P.DNS_MISSING_EFFECT_SIZE_SQL),
+    (P.dns_prune_decisions, P.DNS_PRUNE_DECISIONS_SQL),
+    (P.dns_column_alignment, P.DNS_COLUMN_ALIGNMENT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_ORACLES, ids=[j.__name__ for j, _ in SQL_ORACLES])
+def test_dns_profiles_match_sql(spark, sf, job, sql):
+    assert_matches(job(spark, sf), sf, sql)
