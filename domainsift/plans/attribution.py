@@ -24,7 +24,7 @@ def explain_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_attributions(_words(spark, data_dir), k=20)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results as DuckDB SQL, for tests
 
 _WORDS_SQL = r"""
 WITH t AS (

@@ -95,7 +95,7 @@ def render_geo_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.select("line_no", geo_text(F.col("domain_name"), F.col("ip_data")).alias("text"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results as DuckDB SQL, for tests
 
 
 def _duck_join_or_na(values: str) -> str:

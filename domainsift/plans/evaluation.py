@@ -99,7 +99,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.join(auc, MODEL_KEY).select(*MODEL_KEY, "rows", "auc_estimate")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results as DuckDB SQL, for tests
 
 _SCORED_SQL = """
 SELECT modality, task, model, label, round(logits[2] - logits[1], 2) AS d

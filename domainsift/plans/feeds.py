@@ -137,7 +137,7 @@ def approx_name_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return approx_quantiles(lengths, ["feed"], "length", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results as DuckDB SQL, for tests
 
 _VOCAB_TEXT_SQL = "SELECT domain_name FROM feed_entries WHERE feed IN ('benign_a', 'dga') AND domain_name IS NOT NULL"
 _CHAR_UNITS_SQL = (

@@ -198,7 +198,7 @@ def approx_top_name_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(hosts, "host", total, TOP_HOST_REPORT_SHARE).select("host", "count_estimate")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results as DuckDB SQL, for tests
 
 _DNS_PROFILE_SQL = """
 WITH d AS (SELECT line_no, source, doc FROM dns_docs WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'),

@@ -70,7 +70,7 @@ def render_dns_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return dns_text(parsed).select("line_no", "text")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results as DuckDB SQL, for tests
 
 _WELL_FORMED_SQL = "json_valid(doc) AND json_type(doc) = 'OBJECT'"
 

@@ -55,7 +55,7 @@ def write_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded_log_rows(rows)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results as DuckDB SQL, for tests
 
 _TASK_SQL = (
     f"CASE WHEN regexp_extract(file_path, '{PATH_PATTERN}', 2) = 'phish' THEN 'phishing' "
