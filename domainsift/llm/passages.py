@@ -10,15 +10,13 @@ compared, once per distinct path, read back from the source text by their coordi
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from domainsift.llm.repeats import repeated_anchors, run_contents, window_runs
+from domainsift.llm.repeats import corpus_runs, covered, repeated_anchors, run_contents, single_windows, words
 from domainsift.llm.tables import attach, map_batches, with_part
-from domainsift.llm.textarrays import RollingHash, mix, signed, text_slices, word_codes, word_spans
 from domainsift.session import materialize
 
 WINDOW_WORDS = 35
@@ -28,70 +26,16 @@ WINDOW_WORDS = 35
 GRAM_WORDS = 8
 
 
-def _paths(docs: DataFrame, window: int) -> DataFrame:
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-
-    def find(batch: pa.RecordBatch):
-        ids, parts = batch.column("doc_id"), batch.column("part")
-        for row, data, offsets in text_slices(batch.column("text")):
-            starts, ends, first = word_spans(data, offsets)
-            runs = window_runs(word_codes(data, starts, ends), first, window, min(GRAM_WORDS, window))
-            at = pa.array(runs.text + row)
-            yield {
-                "anchor": signed(runs.anchor), "content": signed(runs.content), "doc_id": ids.take(at),
-                "part": parts.take(at), "start": runs.start.astype(np.int32), "windows": runs.windows.astype(np.int32),
-            }
-
-    return map_batches(
-        docs.select("doc_id", "part", "text"), find,
-        f"anchor long, content long, doc_id {id_type}, part short, start int, windows int",
-    )
-
-
-def _edges(docs: DataFrame, paths: DataFrame, window: int) -> DataFrame:
-    """Every window of the given paths, hashed to 128 bits from the source text."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    spans = paths.groupBy("doc_id", "part").agg(F.collect_list(F.struct("start", "windows", "copies")).alias("spans"))
-
-    def read(batch: pa.RecordBatch):
-        ids, parts, spans = batch.column("doc_id"), batch.column("part"), batch.column("spans")
-        counts = spans.value_lengths().to_numpy(zero_copy_only=False)
-        span_first = np.append(0, np.cumsum(counts))
-        fields = [f.to_numpy(zero_copy_only=False).astype(np.int64) for f in spans.flatten().flatten()]
-        for row, data, offsets in text_slices(batch.column("text")):
-            starts, ends, first = word_spans(data, offsets)
-            codes = word_codes(data, starts, ends)
-            rows = np.arange(row, row + len(offsets) - 1)
-            start, windows, copies = (f[span_first[rows[0]] : span_first[rows[-1] + 1]] for f in fields)
-            owner = np.repeat(rows, counts[rows])
-            each = np.repeat(np.arange(len(start)), windows)
-            step = np.arange(len(each)) - np.repeat(np.cumsum(windows) - windows, windows)
-            position = start[each] + step
-            at = position + first[owner[each] - row]
-            take = pa.array(owner[each])
-            yield {
-                "a": signed(RollingHash(codes).spans(at, at + window)),
-                "b": signed(RollingHash(mix(codes)).spans(at, at + window)),
-                "doc_id": ids.take(take), "part": parts.take(take), "start": position.astype(np.int32),
-                "copies": copies[each],
-            }
-
-    return map_batches(
-        attach(docs.select("doc_id", "part", "text"), spans, "inner"), read,
-        f"a long, b long, doc_id {id_type}, part short, start int, copies long",
-    )
-
-
 def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Word ranges whose windows occur again, per text: (doc_id, part, spans array<struct<start, end>>).
 
     ``docs`` needs ``doc_id``, ``part`` (see :func:`domainsift.llm.tables.with_part`) and ``text``.
     """
-    repeated = materialize(repeated_anchors(_paths(docs, window)), "passage_paths")
+    repeated = materialize(repeated_anchors(corpus_runs(docs, words, window, min(GRAM_WORDS, window))), "passage_paths")
     contents = materialize(run_contents(repeated), "passage_contents")
     settled = repeated.join(contents.filter("copies > 1").select("anchor", "content"), ["anchor", "content"])
-    branches = contents.filter("branching").select("first.*", "copies")
-    edges = materialize(_edges(docs, branches, window), "passage_edges")
+    branches = contents.filter("contexts > 1").select("first.*", "copies")
+    edges = materialize(single_windows(docs, branches, words, window), "passage_edges")
     walked = edges.groupBy("a", "b").agg(F.sum("copies").alias("n")).filter("n > 1").select("a", "b")
     single = edges.filter("copies = 1").join(walked, ["a", "b"])
     spans = settled.select("doc_id", "part", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
@@ -99,12 +43,6 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return spans.groupBy("doc_id", "part").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """True for each of ``length`` positions inside any of the ranges."""
-    depth = np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1)
-    return np.cumsum(depth[:length]) > 0
-
-
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Cut every word that lies in a repeated window of ``window`` words.
 
@@ -124,14 +62,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         texts, n_words, n_removed = [], [], []
         for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
             text = text.as_buffer() if text.is_valid else None
-            words = bytes(text).split() if text is not None else []
-            n_words.append(len(words))
+            found = bytes(text).split() if text is not None else []
+            n_words.append(len(found))
             if spans.is_valid:
                 start, end = (f.to_numpy(zero_copy_only=False) for f in spans.values.flatten())
-                gone = covered(len(words), start, end)
-                words = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
-            n_removed.append(n_words[-1] - len(words))
-            texts.append(None if text is None else b" ".join(words))
+                gone = covered(len(found), start, end)
+                found = [w for w, g in zip(found, gone.tolist(), strict=True) if not g]
+            n_removed.append(n_words[-1] - len(found))
+            texts.append(None if text is None else b" ".join(found))
         columns = {f.name: batch.column(f.name) for f in kept}
         return columns | {
             "text": pa.array(texts, pa.binary()).cast(pa.string()),

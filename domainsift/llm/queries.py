@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsift.llm.passages import remove_repeated_passages
+from domainsift.llm.suffixes import remove_earlier_strings
 from domainsift.tables import read_table
 
 
@@ -14,3 +15,9 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     kept = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     text = F.coalesce("text", F.lit(""))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def documents_without_earlier_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once strings of 100 bytes that occurred earlier are cut."""
+    kept = remove_earlier_strings(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -8,13 +8,29 @@ about one for every (window - gram) / 2 positions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domainsift.llm.textarrays import RollingHash, sliding_minimum
+from domainsift.llm.tables import attach, map_batches
+from domainsift.llm.textarrays import BYTE_CODES, RollingHash, mix, signed, sliding_minimum, text_slices, word_codes, word_spans
+from domainsift.session import materialize
+
+#: Turns UTF-8 bytes and text offsets into item hashes and each text's first item.
+Items = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts, ends, first = word_spans(data, offsets)
+    return word_codes(data, starts, ends), first
+
+
+def single_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return BYTE_CODES[data], offsets
 
 
 @dataclass
@@ -47,24 +63,101 @@ def window_runs(codes: np.ndarray, bounds: np.ndarray, window: int, gram: int) -
     return Runs(low[start], content, text[start], start - bounds[text[start]], windows)
 
 
+def corpus_runs(docs: DataFrame, items: Items, window: int, gram: int) -> DataFrame:
+    """The runs of every text. ``docs`` needs ``doc_id``, ``part`` and ``text``."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def find(batch: pa.RecordBatch):
+        for row, data, offsets in text_slices(batch.column("text")):
+            runs = window_runs(*items(data, offsets), window, gram)
+            at = pa.array(runs.text + row)
+            yield {
+                "anchor": signed(runs.anchor), "content": signed(runs.content),
+                "doc_id": batch.column("doc_id").take(at), "part": batch.column("part").take(at),
+                "start": runs.start.astype(np.int32), "windows": runs.windows.astype(np.int32),
+            }
+
+    return map_batches(
+        docs.select("doc_id", "part", "text"), find,
+        f"anchor long, content long, doc_id {id_type}, part short, start int, windows int",
+    )
+
+
 def repeated_anchors(runs: DataFrame) -> DataFrame:
     """The runs whose anchor occurs more than once.
 
-    The counts combine on the map side and the join may split a hot anchor, so a passage in a
-    third of all documents is neither gathered in one task nor expanded into pairs.
+    Counts combine on the map side. They are stored before the join, so that both of its sides
+    are plain shuffles and Spark can split a hot anchor, such as a passage in a third of all
+    documents.
     """
     counts = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    return runs.join(counts, "anchor")
+    return runs.join(materialize(counts, "repeated_anchors"), "anchor")
 
 
 def run_contents(repeated: DataFrame) -> DataFrame:
-    """One row per distinct run: how often it occurs, where first, and whether its anchor leads elsewhere too.
+    """One row per distinct run: how often it occurs, where first, and how many runs its anchor has.
 
-    ``branching`` is true if the anchor also lies in runs of other content; only then can a
-    window of this run equal one of another run.
+    Only if ``contexts`` is over 1 can a window of this run equal one of another run.
     """
     contents = repeated.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "part", "start", "windows")).alias("first")
     )
-    anchors = contents.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("branching"))
+    anchors = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contexts"))
     return contents.join(anchors, "anchor")
+
+
+def located(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Texts that hold any of ``runs``, with ``runs`` as a list of structs."""
+    facts = [F.col(c) for c in runs.columns if c not in ("doc_id", "part")]
+    lists = runs.groupBy("doc_id", "part").agg(F.collect_list(F.struct(*facts)).alias("runs"))
+    return attach(docs.select("doc_id", "part", "text"), lists, "inner")
+
+
+class LocatedRuns:
+    """The run lists of an Arrow batch as flat arrays, cut by rows."""
+
+    def __init__(self, lists: pa.Array):
+        self.counts = lists.value_lengths().to_numpy(zero_copy_only=False)
+        self._first = np.append(0, np.cumsum(self.counts))
+        flat = lists.flatten()
+        self._fields = {f.name: flat.field(i).to_numpy(zero_copy_only=False) for i, f in enumerate(flat.type)}
+
+    def of_rows(self, first: int, end: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The row of each run, and the runs' fields."""
+        held = slice(self._first[first], self._first[end])
+        return np.repeat(np.arange(first, end), self.counts[first:end]), {k: v[held] for k, v in self._fields.items()}
+
+
+def single_windows(docs: DataFrame, runs: DataFrame, items: Items, window: int) -> DataFrame:
+    """Every window of the given runs as a row, hashed to 128 bits from the source text.
+
+    ``runs`` has ``doc_id``, ``part``, ``start``, ``windows`` and ``copies``.
+    """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def read(batch: pa.RecordBatch):
+        located_runs = LocatedRuns(batch.column("runs"))
+        for row, data, offsets in text_slices(batch.column("text")):
+            codes, first = items(data, offsets)
+            owner, runs = located_runs.of_rows(row, row + len(offsets) - 1)
+            windows = runs["windows"].astype(np.int64)
+            each = np.repeat(np.arange(len(windows)), windows)
+            start = runs["start"][each] + np.arange(len(each)) - np.repeat(np.cumsum(windows) - windows, windows)
+            at, take = start + first[owner[each] - row], pa.array(owner[each])
+            yield {
+                "a": signed(RollingHash(codes).spans(at, at + window)),
+                "b": signed(RollingHash(mix(codes)).spans(at, at + window)),
+                "doc_id": batch.column("doc_id").take(take), "part": batch.column("part").take(take),
+                "start": start.astype(np.int32), "copies": runs["copies"][each],
+            }
+
+    return map_batches(
+        located(docs, runs.select("doc_id", "part", "start", "windows", "copies")), read,
+        f"a long, b long, doc_id {id_type}, part short, start int, copies long",
+    )
+
+
+def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """True for each of ``length`` positions inside any of the ranges."""
+    depth = np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1)
+    return np.cumsum(depth[:length]) > 0
