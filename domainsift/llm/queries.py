@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsift.llm.passages import remove_repeated_passages
+from domainsift.llm.simhash import near_duplicates
 from domainsift.llm.suffixes import remove_earlier_strings
 from domainsift.tables import read_table
 
@@ -21,3 +22,9 @@ def documents_without_earlier_strings(spark: SparkSession, data_dir: str) -> Dat
     """What is left of each document once strings of 100 bytes that occurred earlier are cut."""
     kept = remove_earlier_strings(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint and near-duplicate component of each document."""
+    found = near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "kept")

@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 from domainsift.llm.repeats import (
     LocatedRuns, corpus_runs, covered, located, repeated_anchors, run_contents, single_bytes, single_windows,
 )
-from domainsift.llm.tables import attach, map_batches, with_part
-from domainsift.llm.textarrays import SLICE_BYTES, text_slices
+from domainsift.llm.tables import attach, map_batches, whole_groups, with_part
+from domainsift.llm.textarrays import text_slices
 from domainsift.session import materialize
 
 MATCH_BYTES = 100
@@ -108,32 +108,13 @@ def _stretches(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Whole buckets of rows sorted by anchor, about ``SLICE_BYTES`` of text at a time."""
-    held: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        step = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
-        for at in range(0, len(batch), step):
-            piece = batch.slice(at, step)
-            anchors = piece.column("anchor").to_numpy()
-            if size >= SLICE_BYTES and anchors[-1] != held[-1].column("anchor")[-1].as_py():
-                cut = int(np.argmax(anchors != held[-1].column("anchor")[-1].as_py()))
-                yield pa.Table.from_batches([*held, piece.slice(0, cut)])
-                piece, held, size = piece.slice(cut), [], 0
-            held.append(piece)
-            size += len(piece) * SLICE_BYTES // step
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _sorted_buckets(stretches: DataFrame, length: int) -> DataFrame:
     """Byte ranges of the stretches that start a match with an earlier one in their bucket."""
     names = ["doc_id", "part", "start", "end"]
     schema = T.StructType([stretches.schema["doc_id"], stretches.schema["part"]]).add("start", "integer").add("end", "integer")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _blocks(batches):
+        for table in whole_groups(batches, "anchor"):
             keys = [(c, "ascending") for c in ("doc_id", "part", "start")]
             table = table.take(pc.sort_indices(table, keys, null_placement="at_start")).combine_chunks()
             for _, data, offsets in text_slices(table.column("bytes").combine_chunks(), 1 << 62):

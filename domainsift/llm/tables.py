@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from domainsift.llm.textarrays import SLICE_BYTES
+
 #: Columns that identify a row of a document table. ``part`` tells texts apart that share an id.
 ROW_KEY = ("doc_id", "part")
 
@@ -64,3 +67,23 @@ def numbered(df: DataFrame, group: str, order: Sequence[str], name: str, salts:
     return ranked.join(firsts, [group, "__salt"]).withColumn(name, F.col("__first") + F.col("__rank")).drop(
         "__salt", "__first", "__rank"
     )
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, size: int = SLICE_BYTES) -> Iterator[pa.Table]:
+    """Regroup batches sorted by ``key`` into tables of about ``size`` bytes that split no key."""
+    held: list[pa.RecordBatch] = []
+    bytes_held = 0
+    for batch in batches:
+        step = max(1, len(batch) * size // max(1, batch.nbytes))
+        for at in range(0, len(batch), step):
+            piece = batch.slice(at, step)
+            if bytes_held >= size:
+                other = piece.column(key).to_numpy() != held[-1].column(key)[-1].as_py()
+                if other[-1]:
+                    cut = int(np.argmax(other))
+                    yield pa.Table.from_batches([*held, piece.slice(0, cut)])
+                    piece, held, bytes_held = piece.slice(cut), [], 0
+            held.append(piece)
+            bytes_held += len(piece) * size // step
+    if held:
+        yield pa.Table.from_batches(held)
