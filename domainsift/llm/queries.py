@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from domainsift.llm.decontaminate import benchmark_matches
+from domainsift.llm.language import identify_language, train_language_model
 from domainsift.llm.passages import remove_repeated_passages
+from domainsift.llm.quality_rules import quality_rules
 from domainsift.llm.simhash import near_duplicates
 from domainsift.llm.suffixes import remove_earlier_strings
 from domainsift.tables import read_table
@@ -28,3 +31,24 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate component of each document."""
     found = near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "kept")
+
+
+def benchmark_passages_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that contains a benchmark item, with the item and the share of it that was found."""
+    docs, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    share = (F.col("tiled_words") / F.col("item_words")).alias("coverage")
+    return benchmark_matches(docs.select("doc_id", "text"), benchmark).select("doc_id", "item_id", "tiled_words", share)
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdict of each document, with labelled good documents as trusted text."""
+    return quality_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document by a model trained on three quarters of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    model = train_language_model(docs.filter(~F.col("held_out")).select("doc_id", "text", "lang"))
+    found = identify_language(docs.select("doc_id", "held_out", "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from domainsift.llm.textarrays import SLICE_BYTES
 
@@ -30,25 +31,26 @@ def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     return docs.join(facts, same_row(docs, facts), how).drop(facts["doc_id"], facts["part"])
 
 
-def map_batches(
-    df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict] | dict], schema: T.StructType | str
-) -> DataFrame:
-    """``mapInArrow`` for a function that returns columns by name, as one dict or several."""
+def map_batches(df: DataFrame, function: Callable, schema: T.StructType | str, streams: bool = False) -> DataFrame:
+    """``mapInArrow`` for a function that returns columns by name.
+
+    ``function`` gets one batch and returns a dict or several; with ``streams`` it gets the
+    iterator over all batches of its task.
+    """
     schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-    names = schema.names
+    types = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = function(batch)
+        for found in [function(batches)] if streams else map(function, batches):
             for columns in [found] if isinstance(found, dict) else found:
-                yield pa.RecordBatch.from_arrays([_plain(columns[n]) for n in names], names)
+                yield pa.RecordBatch.from_arrays([_typed(columns[f.name], f.type) for f in types], types.names)
 
     return df.mapInArrow(run, schema)
 
 
-def _plain(values) -> pa.Array:
+def _typed(values, kind: pa.DataType) -> pa.Array:
     values = values if isinstance(values, pa.Array) else pa.array(values)
-    return values.cast(pa.string()) if pa.types.is_large_string(values.type) else values
+    return values if values.type == kind or pa.types.is_timestamp(kind) else values.cast(kind)
 
 
 def numbered(df: DataFrame, group: str, order: Sequence[str], name: str, salts: int = 1024) -> DataFrame:
