@@ -115,6 +115,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     docs = docs.drop("lang_pred", "score")
     sent = docs.sparkSession.sparkContext.broadcast(model)
+    given = docs.columns
     schema = T.StructType(list(docs.schema.fields)).add("lang_pred", "string").add("score", "double")
 
     def name(batches):
@@ -134,7 +135,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 else:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
-            columns = {f.name: batch.column(f.name) for f in docs.schema.fields}
+            columns = {c: batch.column(c) for c in given}
             yield columns | {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores, pa.float64())}
 
     return map_batches(docs, name, schema, streams=True)
