@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsift.llm.decontaminate import benchmark_matches
 from domainsift.llm.language import identify_language, train_language_model
+from domainsift.llm.packing import pack_pieces, token_pieces
 from domainsift.llm.passages import remove_repeated_passages
 from domainsift.llm.quality_rules import quality_rules
+from domainsift.llm.sharding import assign_shards
 from domainsift.llm.simhash import near_duplicates
 from domainsift.llm.suffixes import remove_earlier_strings
+from domainsift.session import materialize
 from domainsift.tables import read_table
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+
+def tokenizer_path(folder: str | None = None) -> str:
+    """The tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once passages of 35 words that occur again are cut."""
@@ -52,3 +64,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_language_model(docs.filter(~F.col("held_out")).select("doc_id", "text", "lang"))
     found = identify_language(docs.select("doc_id", "held_out", "text"), model)
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each tokenised document in training sequences of 4,096 tokens."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_path())
+    pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token_pieces")
+    return pack_pieces(pieces).drop("part")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training shard and slot of each document, with equal texts together and bytes balanced."""
+    placed = assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("part")
+    return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
