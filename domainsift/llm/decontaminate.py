@@ -101,8 +101,8 @@ def _matches(block: Block, held: np.ndarray, texts: pa.Array, coverage: float) -
         item, item_at, text_at = block.item[seed], block.place[seed], at[each]
         order = np.lexsort((item, text))
         text, item, item_at, text_at = (x[order] for x in (text, item, item_at, text_at))
-        cuts = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (np.diff(item) != 0))) if len(text) else []
-        for a, b in zip(cuts, np.append(cuts[1:], len(text)), strict=True):
+        cuts = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0)).tolist()
+        for a, b in zip(cuts, [*cuts[1:], len(text)], strict=False):
             least = coverage * block.lengths[item[a]]
             seeded = np.unique(item_at[a:b])
             if SEED_WORDS + np.minimum(np.diff(seeded), SEED_WORDS).sum() >= least:
@@ -125,7 +125,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = MIN_COVERAGE) -> DataFrame:
-    """Documents that contain benchmark items: (doc_id, part, item_id, tiled_words, item_words).
+    """Documents that contain benchmark items: (doc_id, __part, item_id, tiled_words, item_words).
 
     An item is contained if tiles of at least 5 words cover ``coverage`` of its words. Case and
     ASCII punctuation are ignored. Null texts match nothing, nor do items shorter than 5 words. A
@@ -133,8 +133,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = M
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, part short, item_id {item_type}, tiled_words int, item_words int"
-    spark, texts = docs.sparkSession, with_part(docs).select("doc_id", "part", "text")
+    schema = f"doc_id {id_type}, __part short, item_id {item_type}, tiled_words int, item_words int"
+    spark, texts = docs.sparkSession, with_part(docs).select("doc_id", "__part", "text")
 
     def scan(ids: list, items: list[str]) -> DataFrame:
         sent = spark.sparkContext.broadcast((ids, items))
@@ -148,7 +148,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = M
                 found = np.array(list(_matches(block, held, batch.column("text"), coverage)), np.int64).reshape(-1, 3)
                 rows, items = pa.array(found[:, 0]), found[:, 1]
                 yield {
-                    "doc_id": batch.column("doc_id").take(rows), "part": batch.column("part").take(rows),
+                    "doc_id": batch.column("doc_id").take(rows), "__part": batch.column("__part").take(rows),
                     "item_id": block.ids.take(pa.array(items)), "tiled_words": found[:, 2].astype(np.int32),
                     "item_words": block.lengths[items].astype(np.int32),
                 }
@@ -161,6 +161,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = M
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = MIN_COVERAGE) -> DataFrame:
     """The documents that contain no benchmark item."""
-    hit = benchmark_matches(docs, benchmark, coverage).select("doc_id", "part").distinct().withColumn("hit", F.lit(True))
+    hit = benchmark_matches(docs, benchmark, coverage).select("doc_id", "__part").distinct().withColumn("hit", F.lit(True))
     name = "__hit"
-    return attach(with_part(docs), hit.withColumnRenamed("hit", name)).filter(F.col(name).isNull()).drop("part", name)
+    return attach(with_part(docs), hit.withColumnRenamed("hit", name)).filter(F.col(name).isNull()).drop("__part", name)

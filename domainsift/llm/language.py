@@ -21,6 +21,9 @@ DOCS_PER_LANGUAGE = 4_000
 MAX_WORDS, MAX_GRAMS = 60_000, 60_000
 LONGEST_GRAM = 4
 
+# Longer runs of letters are not words and teach nothing; they are still scored by their grams.
+LONGEST_WORD = 64
+
 # A score is the chance of the best language for a text of this many average words.
 SCORE_WORDS = 8
 
@@ -90,6 +93,7 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = DOCS_PER_
     found = labelled.filter(place < share).select(
         "lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word")
     )
+    found = found.filter(F.length("word") <= LONGEST_WORD)
     words = materialize(found.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")), "language_words")
     marked = words.select("lang", "n", F.concat(F.lit(" "), "word", F.lit(" ")).alias("word"))
     starts = F.sequence(F.lit(1), F.length("word"))

@@ -27,7 +27,7 @@ SEQUENCE_TOKENS, END_ID = 4096, 1
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Tokenise texts, end each with ``end_id``, and cut only those longer than a sequence.
 
-    Returns (doc_id, part, piece, start, length, ids), ``ids`` as little-endian 32-bit numbers. A null
+    Returns (doc_id, __part, piece, start, length, ids), ``ids`` as little-endian 32-bit numbers. A null
     text is empty and yields the end token alone.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -47,13 +47,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TO
                         ids.append(tokens[start : start + 4 * length])
                 take, starts = pa.array(rows), np.array(starts, np.int64)
                 yield {
-                    "doc_id": batch.column("doc_id").take(take), "part": batch.column("part").take(take),
+                    "doc_id": batch.column("doc_id").take(take), "__part": batch.column("__part").take(take),
                     "piece": (starts // length).astype(np.int32), "start": starts,
                     "length": np.array([len(x) // 4 for x in ids], np.int64), "ids": pa.array(ids, pa.binary()),
                 }
 
-    schema = f"doc_id {id_type}, part short, piece int, start long, length long, ids binary"
-    return map_batches(with_part(docs).select("doc_id", "part", "text"), encode, schema, streams=True)
+    schema = f"doc_id {id_type}, __part short, piece int, start long, length long, ids binary"
+    return map_batches(with_part(docs).select("doc_id", "__part", "text"), encode, schema, streams=True)
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -125,7 +125,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     sent = pieces.sparkSession.sparkContext.broadcast(plan_sequences(counts, capacity))
-    ranked = numbered(pieces, "length", ["doc_id", "part", "piece"], "rank")
+    ranked = numbered(pieces, "length", ["doc_id", "__part", "piece"], "rank")
     given = [c for c in ranked.columns if c != "rank"]
     schema = T.StructType([ranked.schema[c] for c in given]).add("sequence_id", "long").add("offset", "long")
     shift = np.int64(44)  # a length and a rank in one number

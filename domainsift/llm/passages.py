@@ -27,9 +27,9 @@ GRAM_WORDS = 8
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Word ranges whose windows occur again, per text: (doc_id, part, spans array<struct<start, end>>).
+    """Word ranges whose windows occur again, per text: (doc_id, __part, spans array<struct<start, end>>).
 
-    ``docs`` needs ``doc_id``, ``part`` (see :func:`domainsift.llm.tables.with_part`) and ``text``.
+    ``docs`` needs ``doc_id``, ``__part`` (see :func:`domainsift.llm.tables.with_part`) and ``text``.
     """
     repeated = materialize(repeated_anchors(corpus_runs(docs, words, window, min(GRAM_WORDS, window))), "passage_paths")
     contents = materialize(run_contents(repeated), "passage_contents")
@@ -38,9 +38,9 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     edges = materialize(single_windows(docs, branches, words, window), "passage_edges")
     walked = edges.groupBy("a", "b").agg(F.sum("copies").alias("n")).filter("n > 1").select("a", "b")
     single = edges.filter("copies = 1").join(walked, ["a", "b"])
-    spans = settled.select("doc_id", "part", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    spans = spans.unionByName(single.select("doc_id", "part", "start", (F.col("start") + window).alias("end")))
-    return spans.groupBy("doc_id", "part").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = settled.select("doc_id", "__part", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
+    spans = spans.unionByName(single.select("doc_id", "__part", "start", (F.col("start") + window).alias("end")))
+    return spans.groupBy("doc_id", "__part").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -54,13 +54,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     go as well.
     """
     docs = with_part(docs.drop("n_words", "n_removed"))
-    marked = attach(docs, repeated_passages(docs, window)).drop("part")
-    kept = [f for f in marked.schema.fields if f.name != "spans"]
+    marked = attach(docs, repeated_passages(docs, window).withColumnRenamed("spans", "__spans")).drop("__part")
+    kept = [f for f in marked.schema.fields if f.name != "__spans"]
     schema = T.StructType(list(kept)).add("n_words", "long").add("n_removed", "long")
 
     def cut(batch: pa.RecordBatch) -> dict:
         texts, n_words, n_removed = [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
+        for text, spans in zip(batch.column("text"), batch.column("__spans"), strict=True):
             text = text.as_buffer() if text.is_valid else None
             found = bytes(text).split() if text is not None else []
             n_words.append(len(found))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from domainsift.llm.cotraining import score_quality, train_quality_model
 from domainsift.llm.decontaminate import benchmark_matches
 from domainsift.llm.language import identify_language, train_language_model
 from domainsift.llm.packing import pack_pieces, token_pieces
@@ -15,7 +16,8 @@ from domainsift.llm.quality_rules import quality_rules
 from domainsift.llm.sharding import assign_shards
 from domainsift.llm.simhash import near_duplicates
 from domainsift.llm.suffixes import remove_earlier_strings
-from domainsift.session import materialize
+from domainsift.llm.token_totals import TokenTotals, count_tokens, signed_changes
+from domainsift.session import materialize, new_output_path
 from domainsift.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -70,10 +72,31 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each tokenised document in training sequences of 4,096 tokens."""
     pieces = token_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_path())
     pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token_pieces")
-    return pack_pieces(pieces).drop("part")
+    return pack_pieces(pieces).drop("__part")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training shard and slot of each document, with equal texts together and bytes balanced."""
-    placed = assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("part")
+    placed = assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("__part")
     return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document by two views that were trained together."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_quality(docs, train_quality_model(docs, read_table(spark, data_dir, "labels")))
+
+
+def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token totals of the corpus as loaded, and after documents labelled toxic were withdrawn.
+
+    The withdrawal is a second batch of signed changes; nothing is tokenised twice.
+    """
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    counts = materialize(count_tokens(docs, tokenizer_path(), TOKENIZER_FILE.removesuffix(".json")), "token_counts")
+    totals = TokenTotals(spark, new_output_path(spark, "token_totals"))
+    totals.commit("load", signed_changes(None, counts))
+    loaded = materialize(totals.totals(), "loaded_totals")
+    toxic = labels.filter("toxic = 1").select("doc_id").distinct()
+    totals.commit("withdraw-toxic", signed_changes(counts.join(toxic, "doc_id", "left_semi"), None))
+    return loaded.withColumn("state", F.lit("loaded")).unionByName(totals.totals().withColumn("state", F.lit("toxic withdrawn")))

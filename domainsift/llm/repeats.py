@@ -64,7 +64,7 @@ def window_runs(codes: np.ndarray, bounds: np.ndarray, window: int, gram: int) -
 
 
 def corpus_runs(docs: DataFrame, items: Items, window: int, gram: int) -> DataFrame:
-    """The runs of every text. ``docs`` needs ``doc_id``, ``part`` and ``text``."""
+    """The runs of every text. ``docs`` needs ``doc_id``, ``__part`` and ``text``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def find(batch: pa.RecordBatch):
@@ -73,13 +73,13 @@ def corpus_runs(docs: DataFrame, items: Items, window: int, gram: int) -> DataFr
             at = pa.array(runs.text + row)
             yield {
                 "anchor": signed(runs.anchor), "content": signed(runs.content),
-                "doc_id": batch.column("doc_id").take(at), "part": batch.column("part").take(at),
+                "doc_id": batch.column("doc_id").take(at), "__part": batch.column("__part").take(at),
                 "start": runs.start.astype(np.int32), "windows": runs.windows.astype(np.int32),
             }
 
     return map_batches(
-        docs.select("doc_id", "part", "text"), find,
-        f"anchor long, content long, doc_id {id_type}, part short, start int, windows int",
+        docs.select("doc_id", "__part", "text"), find,
+        f"anchor long, content long, doc_id {id_type}, __part short, start int, windows int",
     )
 
 
@@ -100,7 +100,7 @@ def run_contents(repeated: DataFrame) -> DataFrame:
     Only if ``contexts`` is over 1 can a window of this run equal one of another run.
     """
     contents = repeated.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "part", "start", "windows")).alias("first")
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "__part", "start", "windows")).alias("first")
     )
     anchors = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contexts"))
     return contents.join(anchors, "anchor")
@@ -108,9 +108,9 @@ def run_contents(repeated: DataFrame) -> DataFrame:
 
 def located(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """Texts that hold any of ``runs``, with ``runs`` as a list of structs."""
-    facts = [F.col(c) for c in runs.columns if c not in ("doc_id", "part")]
-    lists = runs.groupBy("doc_id", "part").agg(F.collect_list(F.struct(*facts)).alias("runs"))
-    return attach(docs.select("doc_id", "part", "text"), lists, "inner")
+    facts = [F.col(c) for c in runs.columns if c not in ("doc_id", "__part")]
+    lists = runs.groupBy("doc_id", "__part").agg(F.collect_list(F.struct(*facts)).alias("runs"))
+    return attach(docs.select("doc_id", "__part", "text"), lists, "inner")
 
 
 class LocatedRuns:
@@ -131,7 +131,7 @@ class LocatedRuns:
 def single_windows(docs: DataFrame, runs: DataFrame, items: Items, window: int) -> DataFrame:
     """Every window of the given runs as a row, hashed to 128 bits from the source text.
 
-    ``runs`` has ``doc_id``, ``part``, ``start``, ``windows`` and ``copies``.
+    ``runs`` has ``doc_id``, ``__part``, ``start``, ``windows`` and ``copies``.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -147,13 +147,13 @@ def single_windows(docs: DataFrame, runs: DataFrame, items: Items, window: int)
             yield {
                 "a": signed(RollingHash(codes).spans(at, at + window)),
                 "b": signed(RollingHash(mix(codes)).spans(at, at + window)),
-                "doc_id": batch.column("doc_id").take(take), "part": batch.column("part").take(take),
+                "doc_id": batch.column("doc_id").take(take), "__part": batch.column("__part").take(take),
                 "start": start.astype(np.int32), "copies": runs["copies"][each],
             }
 
     return map_batches(
-        located(docs, runs.select("doc_id", "part", "start", "windows", "copies")), read,
-        f"a long, b long, doc_id {id_type}, part short, start int, copies long",
+        located(docs, runs.select("doc_id", "__part", "start", "windows", "copies")), read,
+        f"a long, b long, doc_id {id_type}, __part short, start int, copies long",
     )
 
 

@@ -61,14 +61,14 @@ def place_groups(sizes: list[int], bins: int) -> list[int]:
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """(doc_id, part, size, text_crc32, shard, slot) for every document.
+    """(doc_id, __part, size, text_crc32, shard, slot) for every document.
 
     ``size`` is the text's UTF-8 length plus 16; ``slot`` numbers the rows of a shard from 0. Null
     texts count as empty and are one group with them. Repeated rows each get a slot.
     """
     text = F.coalesce("text", F.lit(""))
     rows = with_part(docs.withColumn("text", text)).select(
-        "doc_id", "part", (F.octet_length("text") + ROW_OVERHEAD).cast("long").alias("size"),
+        "doc_id", "__part", (F.octet_length("text") + ROW_OVERHEAD).cast("long").alias("size"),
         F.crc32("text").alias("text_crc32"), F.xxhash64("text").alias("group"),
     )
     rows = materialize(rows, "shard_rows")
@@ -90,6 +90,6 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     placed = rows.join(shard_of(True), "group", "left").withColumn("parcel", parcel).join(shard_of(False), "parcel", "left")
     placed = placed.select(
-        "doc_id", "part", "size", "text_crc32", F.coalesce("own_shard", "parcel_shard").alias("shard")
+        "doc_id", "__part", "size", "text_crc32", F.coalesce("own_shard", "parcel_shard").alias("shard")
     )
-    return numbered(placed, "shard", ["doc_id", "part"], "slot")
+    return numbered(placed, "shard", ["doc_id", "__part"], "slot")

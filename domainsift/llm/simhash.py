@@ -58,7 +58,7 @@ def _fingerprints(texts: list[bytes], shingle: int) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, part, fingerprint long) of each text, from its lower-cased word shingles."""
+    """(doc_id, __part, fingerprint long) of each text, from its lower-cased word shingles."""
 
     def find(batch: pa.RecordBatch):
         for row, data, offsets in text_slices(batch.column("text")):
@@ -66,11 +66,11 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
             found = _fingerprints([lower[a:b] for a, b in zip(at, at[1:], strict=False)], shingle)
             yield {
                 "doc_id": batch.column("doc_id").slice(row, len(found)),
-                "part": batch.column("part").slice(row, len(found)), "fingerprint": found.view(np.int64),
+                "__part": batch.column("__part").slice(row, len(found)), "fingerprint": found.view(np.int64),
             }
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs.select("doc_id", "part", "text"), find, f"doc_id {id_type}, part short, fingerprint long")
+    return map_batches(docs.select("doc_id", "__part", "text"), find, f"doc_id {id_type}, __part short, fingerprint long")
 
 
 def _segment_counts(x: np.ndarray) -> np.ndarray:
@@ -157,13 +157,13 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per text with its near-duplicate component.
 
-    Returns (doc_id, part, fingerprint long, component_id, kept): texts link at ``max_bits`` or
+    Returns (doc_id, __part, fingerprint long, component_id, kept): texts link at ``max_bits`` or
     fewer differing fingerprint bits, ``component_id`` is the smallest id reachable over links (null only if all ids are
     null) and ``kept`` marks one text of each component. Texts of fewer words than a shingle are
     one shingle; texts without words, null ones too, have fingerprint 0 and link like any other.
     """
     found = materialize(fingerprints(with_part(docs), shingle), "fingerprints")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "part")).alias("first")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "__part")).alias("first")
     prints = materialize(found.groupBy("fingerprint").agg(first), "distinct_fingerprints")
     groups = components(near_links(prints.select("fingerprint"), max_bits))
     member = prints.join(groups, prints["fingerprint"] == groups["node"], "left").select(
@@ -172,13 +172,13 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     member = materialize(member, "components")
     named = member.groupBy("component").agg(F.min("first").alias("first"))
     named = member.select("fingerprint", "component").join(named, "component").select("fingerprint", "first")
-    chosen = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("part") == F.col("first.part"))
+    chosen = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("__part") == F.col("first.__part"))
     return found.join(named, "fingerprint").select(
-        "doc_id", "part", "fingerprint", F.col("first.doc_id").alias("component_id"), chosen.alias("kept")
+        "doc_id", "__part", "fingerprint", F.col("first.doc_id").alias("component_id"), chosen.alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each near-duplicate component, the one with the smallest id."""
-    kept = near_duplicates(docs, shingle, max_bits).filter("kept").select("doc_id", "part").distinct()
-    return attach(with_part(docs), kept, "inner").dropDuplicates(["doc_id", "part"]).drop("part")
+    kept = near_duplicates(docs, shingle, max_bits).filter("kept").select("doc_id", "__part").distinct()
+    return attach(with_part(docs), kept, "inner").dropDuplicates(["doc_id", "__part"]).drop("__part")

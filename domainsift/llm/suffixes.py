@@ -98,24 +98,24 @@ def _stretches(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
             take, whole = pa.array(owner), data.tobytes()
             yield {
                 "anchor": runs["anchor"], "doc_id": batch.column("doc_id").take(take),
-                "part": batch.column("part").take(take), "start": runs["start"],
+                "__part": batch.column("__part").take(take), "start": runs["start"],
                 "bytes": pa.array([whole[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)], pa.binary()),
             }
 
     return map_batches(
-        located(docs, runs.select("doc_id", "part", "start", "windows", "anchor")), read,
-        f"anchor long, doc_id {id_type}, part short, start int, bytes binary",
+        located(docs, runs.select("doc_id", "__part", "start", "windows", "anchor")), read,
+        f"anchor long, doc_id {id_type}, __part short, start int, bytes binary",
     )
 
 
 def _sorted_buckets(stretches: DataFrame, length: int) -> DataFrame:
     """Byte ranges of the stretches that start a match with an earlier one in their bucket."""
-    names = ["doc_id", "part", "start", "end"]
-    schema = T.StructType([stretches.schema["doc_id"], stretches.schema["part"]]).add("start", "integer").add("end", "integer")
+    names = ["doc_id", "__part", "start", "end"]
+    schema = T.StructType([stretches.schema["doc_id"], stretches.schema["__part"]]).add("start", "integer").add("end", "integer")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "anchor"):
-            keys = [(c, "ascending") for c in ("doc_id", "part", "start")]
+            keys = [(c, "ascending") for c in ("doc_id", "__part", "start")]
             table = table.take(pc.sort_indices(table, keys, null_placement="at_start")).combine_chunks()
             for _, data, offsets in text_slices(table.column("bytes").combine_chunks(), 1 << 62):
                 windows = np.maximum(np.diff(offsets) - length + 1, 0)
@@ -137,25 +137,25 @@ def _sorted_buckets(stretches: DataFrame, length: int) -> DataFrame:
 
 
 def earlier_strings(docs: DataFrame, length: int = MATCH_BYTES, bucket_stretches: int = BUCKET_STRETCHES) -> DataFrame:
-    """Byte ranges that also start earlier, per text: (doc_id, part, spans array<struct<start, end>>)."""
+    """Byte ranges that also start earlier, per text: (doc_id, __part, spans array<struct<start, end>>)."""
     repeated = materialize(repeated_anchors(corpus_runs(docs, single_bytes, length, GRAM_BYTES)), "string_runs")
     contents = materialize(run_contents(repeated), "string_contents")
     copies = repeated.join(contents.filter("copies > 1").select("anchor", "content", "first"), ["anchor", "content"])
-    place = F.struct("doc_id", "part", "start", "windows")
+    place = F.struct("doc_id", "__part", "start", "windows")
     spans = copies.filter(~place.eqNullSafe(F.col("first"))).select(
-        "doc_id", "part", "start", (F.col("start") + F.col("windows") + length - 1).alias("end")
+        "doc_id", "__part", "start", (F.col("start") + F.col("windows") + length - 1).alias("end")
     )
     branches = contents.filter("contexts > 1").select("first.*", "anchor", "contexts", "copies")
     stretches = _stretches(docs, branches.filter(F.col("contexts") <= bucket_stretches), length)
     common = single_windows(docs, branches.filter(F.col("contexts") > bucket_stretches), single_bytes, length)
     common = materialize(common, "common_windows")
-    place = F.struct("doc_id", "part", "start")
+    place = F.struct("doc_id", "__part", "start")
     firsts = common.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     later = common.join(firsts, ["a", "b"]).filter(~place.eqNullSafe(F.col("first")))
     spans = spans.unionByName(_sorted_buckets(stretches, length)).unionByName(
-        later.select("doc_id", "part", "start", (F.col("start") + length).alias("end"))
+        later.select("doc_id", "__part", "start", (F.col("start") + length).alias("end"))
     )
-    return spans.groupBy("doc_id", "part").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return spans.groupBy("doc_id", "__part").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def remove_earlier_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
@@ -168,15 +168,15 @@ def remove_earlier_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataFr
     rows that repeat an id and its text count as one document.
     """
     docs = with_part(docs.drop("kept", "n_bytes", "n_removed", "n_spans"))
-    marked = attach(docs, earlier_strings(docs, length)).drop("part")
-    kept = [f for f in marked.schema.fields if f.name not in ("spans", "text")]
+    marked = attach(docs, earlier_strings(docs, length).withColumnRenamed("spans", "__spans")).drop("__part")
+    kept = [f for f in marked.schema.fields if f.name not in ("__spans", "text")]
     schema = T.StructType(list(kept)).add("kept", "binary")
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, "long")
 
     def cut(batch: pa.RecordBatch) -> dict:
         texts, counts = [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
+        for text, spans in zip(batch.column("text"), batch.column("__spans"), strict=True):
             text = bytes(text.as_buffer()) if text.is_valid else b""
             gone = cuts = 0
             size = len(text)

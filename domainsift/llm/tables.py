@@ -13,22 +13,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from domainsift.llm.textarrays import SLICE_BYTES
 
-#: Columns that identify a row of a document table. ``part`` tells texts apart that share an id.
-ROW_KEY = ("doc_id", "part")
+#: Columns that identify a row of a document table. ``__part`` tells texts apart that share an id.
+ROW_KEY = ("doc_id", "__part")
 
 
 def with_part(docs: DataFrame) -> DataFrame:
-    """Add ``part``, so that (doc_id, part) identifies a text even if ids repeat or are null."""
-    return docs.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("short"))
+    """Add ``__part``, so that (doc_id, __part) identifies a text even if ids repeat or are null."""
+    return docs.withColumn("__part", F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("short"))
 
 
 def same_row(a: DataFrame, b: DataFrame) -> Column:
-    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["part"] == b["part"])
+    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["__part"] == b["__part"])
 
 
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join facts held once per (doc_id, part) to the documents."""
-    return docs.join(facts, same_row(docs, facts), how).drop(facts["doc_id"], facts["part"])
+    """Join facts held once per (doc_id, __part) to the documents."""
+    return docs.join(facts, same_row(docs, facts), how).drop(facts["doc_id"], facts["__part"])
 
 
 def map_batches(df: DataFrame, function: Callable, schema: T.StructType | str, streams: bool = False) -> DataFrame:
