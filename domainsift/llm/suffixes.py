@@ -30,8 +30,9 @@ from domainsift.session import materialize
 
 MATCH_BYTES = 100
 
-# Bytes in a gram whose hash can be an anchor; a match of 100 bytes offers 61 of them.
-GRAM_BYTES = 40
+# Bytes in a gram whose hash can be an anchor. A match of 100 bytes offers 69 of them: shorter grams make
+# fewer runs, longer ones meet fewer chance repeats.
+GRAM_BYTES = 32
 
 PERIOD, COVER = 7, (0, 1, 3)
 
