@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 def is_json_object(doc: Column) -> Column:
     """True when the text is exactly one JSON object (nothing before or after).
 
-    Wrapping the text in ``[...]`` makes the parser reject trailing content
-    such as a stray closing brace, and the element count rejects several
-    concatenated values; the leading-brace test rejects non-object values.
+    The strict parser ignores what follows a complete value, so the text is parsed inside a list
+    and inside an object: a stray closing bracket or brace ends one of the two too early and
+    leaves the other malformed. The element count rejects several values, the leading-brace test other
+    types. Single quotes and keys repeated within one object are errors.
     """
-    wrapped = F.concat(F.lit("["), doc, F.lit("]"))
-    return F.coalesce(
-        (F.json_array_length(wrapped) == 1) & doc.rlike(r"^\s*\{"),
-        F.lit(False),
-    )
+    in_list = F.concat(F.lit("["), doc, F.lit("]"))
+    in_object = F.concat(F.lit('{"d":'), doc, F.lit("}"))
+    strict = F.try_parse_json(in_list).isNotNull() & F.try_parse_json(in_object).isNotNull()
+    return F.coalesce(doc.rlike(r"^\s*\{") & (F.json_array_length(in_list) == 1) & strict, F.lit(False))
 
 
 def let(value: Column, body) -> Column:

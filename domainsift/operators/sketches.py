@@ -21,11 +21,12 @@ KLL_K = 1600
 def approx_distinct(df: DataFrame, by: Sequence[str], value: str, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
     """``by..., lines, distinct_estimate``: exact line count and a theta-sketch distinct estimate.
 
-    Null values are not counted as distinct values.
+    Null values are not counted as distinct values; an empty string, which sketches skip, is.
     """
+    empty = F.coalesce(F.max((F.col(value).cast("string") == "").cast("int")), F.lit(0))
     return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.theta_sketch_estimate(F.theta_sketch_agg(F.col(value), lg_entries)).cast("double").alias("distinct_estimate"),
+        (F.theta_sketch_estimate(F.theta_sketch_agg(F.col(value), lg_entries)) + empty).cast("double").alias("distinct_estimate"),
     )
 
 

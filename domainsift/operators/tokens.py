@@ -18,8 +18,6 @@ from domainsift.operators.ranking import add_rank
 PAD, UNK = "<pad>", "<unk>"
 RESERVED = {PAD: 0, UNK: 1}
 STRATEGIES = ("char", "ngram")
-# Vocabularies up to this many rows are broadcast for the id lookup; larger ones are shuffle-joined.
-BROADCAST_VOCAB_ROWS = 2_000_000
 
 
 def code_points(text: Column) -> Column:
@@ -70,22 +68,17 @@ def encode(
     strategy: str = "char",
     n: int = 3,
     keep: Sequence[str] = (),
-    vocab_rows: int | None = None,
 ) -> DataFrame:
     """Fixed-length ``input_ids`` and ``attention_mask`` for every row.
 
     Units are looked up in ``vocab`` (unknown units get 1), cut to the first
     ``max_length`` and right-padded with 0; the mask is 1 where the id is not
-    0. The lookup is a join on the unit, broadcast when the vocabulary is
-    small enough (its size is counted unless given), then the ids are
-    regrouped per row in position order.
+    0. The lookup is a join on the unit, then the ids are regrouped per row in position order.
     """
     carried = [key, *keep]
     units = df.select(*carried, F.slice(tokenize(F.col(text), strategy, n), 1, max_length).alias("__u"))
     exploded = units.select(*carried, F.posexplode_outer("__u").alias("__pos", "token"))
-    rows = vocab_rows if vocab_rows is not None else vocab.count()
-    lookup = F.broadcast(vocab) if rows <= BROADCAST_VOCAB_ROWS else vocab
-    joined = exploded.join(lookup, "token", "left")
+    joined = exploded.join(vocab, "token", "left")
     token_id = F.when(F.col("token").isNull(), F.lit(None)).otherwise(F.coalesce(F.col("token_id"), F.lit(RESERVED[UNK])))
     pairs = F.array_sort(F.collect_list(F.when(token_id.isNotNull(), F.struct(F.col("__pos"), token_id.alias("id")))))
     grouped = joined.groupBy(*carried).agg(pairs.alias("__pairs"))

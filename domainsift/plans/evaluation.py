@@ -25,9 +25,9 @@ from domainsift.session import materialize
 from domainsift.tables import read_table
 
 MODEL_KEY = ["modality", "task", "model"]
-# Margins beyond this magnitude share the end bins of the approximate AUC histogram.
-APPROX_MARGIN_LIMIT = 50.0
+# Bins of the approximate AUC histogram: even up to a magnitude, then 1,000 to each factor of e.
 APPROX_BIN_WIDTH = 0.01
+APPROX_EVEN_LIMIT = 50.0
 
 
 def margin_histogram(val_logits: DataFrame) -> DataFrame:
@@ -84,15 +84,15 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC per model from a bounded histogram of margins.
 
-    Margins are put in bins of width 0.01 clipped to +-50, so the state per
-    model is at most 10,001 bins however many rows it has. Margins are already
-    two-decimal, so only pairs beyond the clip limits lose resolution.
+    Margins are put in bins of width 0.01 up to a magnitude of 50 and in bins a thousandth wide in
+    proportion beyond, so large margins keep their order and the state per model stays small however
+    many rows it has.
     """
     df = read_table(spark, data_dir, "val_logits").filter(F.col("logits").isNotNull())
-    binned = F.round(
-        F.least(F.greatest(logit_margin(F.col("logits")), F.lit(-APPROX_MARGIN_LIMIT)), F.lit(APPROX_MARGIN_LIMIT))
-        / APPROX_BIN_WIDTH
-    ).cast("int")
+    margin = logit_margin(F.col("logits"))
+    size = F.abs(margin)
+    beyond = F.log(F.greatest(size, F.lit(APPROX_EVEN_LIMIT)) / APPROX_EVEN_LIMIT) * 1000
+    binned = F.round(F.signum(margin) * (F.least(size, F.lit(APPROX_EVEN_LIMIT)) / APPROX_BIN_WIDTH + beyond)).cast("int")
     hist = materialize(score_histogram(df.select(*MODEL_KEY, "label", binned.alias("bin")), MODEL_KEY, "bin"), "auc_bins")
     rows = hist.groupBy(*MODEL_KEY).agg(F.sum(F.col("pos") + F.col("neg")).cast("bigint").alias("rows"))
     auc = roc_auc_from_histogram(hist, MODEL_KEY, "bin").withColumnRenamed("roc_auc", "auc_estimate")

@@ -51,7 +51,7 @@ def run_identity(path: Column) -> dict[str, Column]:
 
 def parse_log_time(ts: Column) -> Column:
     """Epoch end time as ``timestamp_ntz``; text that does not parse fails the job."""
-    parsed = F.try_to_timestamp(ts, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+    parsed = F.to_timestamp_ntz(ts, F.lit(TIMESTAMP_FORMAT))
     return F.when(parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit("bad log timestamp: "), F.coalesce(ts, F.lit("null"))))
     )
