@@ -50,13 +50,13 @@ class LanguageModel:
                 if marked[at : at + size] in self.grams:
                     found.append(self.grams[marked[at : at + size]])
                     break
-        return np.mean(found, axis=0) if found else self.unseen
+        return sum(found[1:], found[0]) / len(found) if found else self.unseen
 
 
 class _Rows(dict):
     """Word to row of a growing score table, so that a text is scored by one lookup and one mean."""
 
-    LIMIT = 400_000
+    LIMIT = 150_000
 
     def __init__(self, model: LanguageModel):
         super().__init__()

@@ -6,7 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Distinct words remembered by a task before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 _TAIL = b".,!?;:#$%&*|<>()"
 
