@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,52 +34,67 @@ UNDETERMINED = "und"
 
 @dataclass
 class LanguageModel:
-    """Log frequency per language (columns) of known words and character grams."""
+    """Log frequency per language (columns) of known words and character grams.
+
+    ``words`` and ``grams`` name rows of ``shares``; its last row stands for words without a known gram.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    unseen: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
+    words: dict[str, int]
+    grams: dict[str, int]
+    shares: np.ndarray
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """A known word's own frequencies, else the mean over its longest known grams."""
+    def rows(self, word: str) -> list[int]:
+        """The row of a known word, else those of its longest known gram at each letter."""
         if word in self.words:
-            return self.words[word]
-        marked, found = f" {word} ", []
+            return [self.words[word]]
+        marked, found, row_of = f" {word} ", [], self.grams.get
         for at in range(len(marked) - 1):
-            for size in range(min(LONGEST_GRAM, len(marked) - at), 0, -1):
-                if marked[at : at + size] in self.grams:
-                    found.append(self.grams[marked[at : at + size]])
+            for end in range(at + LONGEST_GRAM, at, -1):
+                row = row_of(marked[at:end])
+                if row is not None:
+                    found.append(row)
                     break
-        return sum(found[1:], found[0]) / len(found) if found else self.unseen
+        return found or [len(self.shares) - 1]
 
 
-class _Rows(dict):
+class _Scores(dict):
     """Word to row of a growing score table, so that a text is scored by one lookup and one mean."""
 
-    LIMIT = 150_000
+    LIMIT = 300_000
 
     def __init__(self, model: LanguageModel):
         super().__init__()
-        self.model = model
-        self.table = np.zeros((1024, len(model.languages)), np.float32)
+        self._model = model
+        self._table = np.zeros((2048, len(model.languages)), np.float32)
+        self._new: list[list[int]] = []
 
     def __missing__(self, word: str) -> int:
-        if len(self) == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self._new.append(self._model.rows(word))
         self[word] = row = len(self)
-        self.table[row] = self.model.word_scores(word)
         return row
 
+    def mean(self, words: list[str]) -> np.ndarray:
+        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if self._new:
+            counts = np.fromiter(map(len, self._new), np.int64, len(self._new))
+            parts = np.fromiter(chain.from_iterable(self._new), np.int64, counts.sum())
+            sums = np.add.reduceat(self._model.shares[parts], np.cumsum(counts) - counts, axis=0)
+            while len(self) > len(self._table):
+                self._table = np.concatenate([self._table, np.zeros_like(self._table)])
+            self._table[len(self) - len(counts) : len(self)] = sums / counts[:, None]
+            self._new = []
+        return self._table[at].mean(axis=0, dtype=np.float64)
+
 
-def _log_shares(counts: DataFrame, key: str, size: int, languages: list[str]) -> dict[str, np.ndarray]:
+def _log_shares(counts: DataFrame, key: str, size: int, languages: list[str]) -> tuple[list[str], np.ndarray]:
     """The ``size`` most frequent keys with their smoothed log share in each language."""
     wide = counts.groupBy(key).pivot("lang", languages).agg(F.sum("n"))
     totals = np.array([r or 0 for r in wide.agg(*[F.sum(f"`{name}`") for name in languages]).first()], float)
     shown = sum((F.coalesce(F.col(f"`{name}`"), F.lit(0)) for name in languages), F.lit(0))
     top = wide.orderBy(shown.desc(), key).limit(size).fillna(0).toPandas()
     shares = np.log((top[languages].to_numpy(float) + 0.5) / (totals + 0.5 * max(1, len(top)))).astype(np.float32)
-    return dict(zip(top[key], shares, strict=True))
+    return top[key].tolist(), shares
 
 
 def train_language_model(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
@@ -87,7 +103,7 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = DOCS_PER_
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], {}, {}, np.zeros((1, 0), np.float32))
     share = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, docs_per_language / sizes[k])]), F.col("lang"))
     place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_003)) / 1_000_003
     found = labelled.filter(place < share).select(
@@ -103,12 +119,13 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = DOCS_PER_
     ]))
     grams = marked.select("lang", "n", F.explode(F.array_distinct(pieces)).alias("gram")).filter("gram != ' '")
     grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    model = LanguageModel(
-        languages, _log_shares(words, "word", MAX_WORDS, languages),
-        _log_shares(materialize(grams, "language_grams"), "gram", MAX_GRAMS, languages),
+    known, word_shares = _log_shares(words, "word", MAX_WORDS, languages)
+    pieces, gram_shares = _log_shares(materialize(grams, "language_grams"), "gram", MAX_GRAMS, languages)
+    unseen = np.zeros((1, len(languages)), np.float32)
+    return LanguageModel(
+        languages, {w: i for i, w in enumerate(known)}, {g: len(known) + i for i, g in enumerate(pieces)},
+        np.concatenate([word_shares, gram_shares, unseen]),
     )
-    model.unseen = np.zeros(len(languages), np.float32)
-    return model
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -119,22 +136,21 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     docs = docs.drop("lang_pred", "score")
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    given = docs.columns
+    given, languages = docs.columns, model.languages
     schema = T.StructType(list(docs.schema.fields)).add("lang_pred", "string").add("score", "double")
 
     def name(batches):
-        rows = None
+        known = None
         for batch in batches:
             names, scores = [], []
             for text in batch.column("text"):
-                if rows is None or len(rows) > _Rows.LIMIT:
-                    rows = _Rows(sent.value)
-                found = _WORD.findall(text.as_py().lower()) if text.is_valid and rows.model.languages else []
+                if known is None or len(known) > _Scores.LIMIT:
+                    known = _Scores(sent.value)
+                found = _WORD.findall(text.as_py().lower()) if text.is_valid and languages else []
                 if found:
-                    at = np.fromiter(map(rows.__getitem__, found), np.int64, len(found))
-                    mean = rows.table[at].mean(axis=0, dtype=np.float64)
+                    mean = known.mean(found)
                     best = int(mean.argmax())
-                    names.append(rows.model.languages[best])
+                    names.append(languages[best])
                     scores.append(1 / np.exp(SCORE_WORDS * (mean - mean[best])).sum())
                 else:
                     names.append(UNDETERMINED)
