@@ -61,6 +61,21 @@ def word_attributions(words: DataFrame, key: str = "example_id") -> DataFrame:
     )
 
 
+def error_words(word_scores: DataFrame, wrong: DataFrame, by: Sequence[str], k: int = 20, key: str = "example_id") -> DataFrame:
+    """The ``k`` words that pushed wrong predictions of each group most, missed threats and false alarms apart.
+
+    ``wrong`` has ``key``, the ``by`` columns and ``label`` of each wrongly predicted example. ``push`` sums a
+    word's scores toward the wrong class; words that pushed the other way are left out.
+    """
+    missed = F.col("label") == 1
+    pushes = word_scores.join(wrong, key).groupBy(
+        *by, F.when(missed, F.lit("missed")).otherwise(F.lit("false_alarm")).alias("error"), "word"
+    ).agg(F.count(F.lit(1)).alias("examples"), F.sum(F.when(missed, F.col("score")).otherwise(-F.col("score"))).alias("push"))
+    order = Window.partitionBy(*by, "error").orderBy(F.col("push").desc(), "word")
+    ranked = pushes.filter(F.col("push") > 0).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select(*by, "error", "rank", "word", "examples", "push")
+
+
 def top_attributions(word_scores: DataFrame, k: int = 20, key: str = "example_id") -> DataFrame:
     """The ``k`` words with the largest absolute score per example; ties go to the earlier word.
 

@@ -133,6 +133,34 @@ def early_stop_trace(logs: DataFrame, patience: int = 3, monitor: str = "val_los
     return kept.select(RUN_KEY, "epoch", monitor, "improved", "best_epoch", "since_best", "stop")
 
 
+def compare_monitors(logs: DataFrame, patience: int = 3) -> DataFrame:
+    """Replay early stopping by validation loss and by F1: the epoch each rule keeps, and where it stops.
+
+    An epoch logged several times counts once, with its lowest loss and highest F1. Returns one row
+    per (run, monitor) with ``best_epoch, last_epoch, stopped, best_f1``.
+    """
+    epochs = logs.groupBy(RUN_KEY, "epoch").agg(F.min("val_loss").alias("loss"), F.max("val_f1").alias("f1"))
+    # Both values fall as a run gets better.
+    monitors = F.array(
+        F.struct(F.lit("loss").alias("monitor"), F.col("loss").alias("value")),
+        F.struct(F.lit("f1").alias("monitor"), (-F.col("f1")).alias("value")),
+    )
+    watched = epochs.select(RUN_KEY, "epoch", "f1", F.inline(monitors))
+    ordered = Window.partitionBy(RUN_KEY, "monitor").orderBy("epoch")
+    lowest = F.min("value").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    watched = watched.withColumn("place", F.row_number().over(ordered))
+    watched = watched.withColumn("improved", lowest.isNull() | (F.col("value") < lowest))
+    since = F.col("place") - F.max(F.when(F.col("improved"), F.col("place"))).over(ordered)
+    watched = watched.withColumn("stop", since >= patience)
+    stops_before = F.max("stop").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    watched = watched.withColumn("ended", F.coalesce(stops_before, F.lit(False))).filter(~F.col("ended"))
+    best = F.max(F.when(F.col("improved"), F.struct("epoch", "f1")))
+    return watched.groupBy(RUN_KEY, "monitor").agg(
+        best["epoch"].alias("best_epoch"), F.max("epoch").alias("last_epoch"), F.max("stop").alias("stopped"),
+        best["f1"].alias("best_f1"),
+    )
+
+
 def seconds_per_epoch(logs: DataFrame) -> DataFrame:
     """Per run: distinct epochs and (last - first timestamp) / (epochs - 1); null for one epoch."""
     agg = logs.groupBy(RUN_KEY, *IDENTITY).agg(

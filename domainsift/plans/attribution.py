@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from domainsift.operators.explain import merge_subwords, top_attributions, word_attributions as merge_words
+from domainsift.operators.explain import error_words, merge_subwords, top_attributions, word_attributions as merge_words
 from domainsift.tables import read_table
 
 
@@ -24,6 +25,23 @@ def explain_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_attributions(_words(spark, data_dir), k=20)
 
 
+def explain_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that most pushed each model's wrong predictions.
+
+    Examples whose validation rows disagree on the label or the prediction are left out.
+    """
+    model = ["modality", "task", "model"]
+    explained = read_table(spark, data_dir, "token_scores").select("example_id", *model).distinct()
+    logits = read_table(spark, data_dir, "val_logits").filter(F.col("logits").isNotNull())
+    predicted = (F.col("logits")[1] > F.col("logits")[0]).cast("int")
+    outcomes = logits.join(explained, ["example_id", *model], "left_semi").groupBy("example_id", *model).agg(
+        F.min("label").alias("label"), F.max("label").alias("other_label"),
+        F.min(predicted).alias("predicted"), F.max(predicted).alias("other_predicted"),
+    )
+    wrong = outcomes.filter("label = other_label and predicted = other_predicted and label != predicted")
+    return error_words(_words(spark, data_dir), wrong.select("example_id", *model, "label"), model)
+
+
 # ------------------------------------------ the same results as DuckDB SQL, for tests
 
 _WORDS_SQL = r"""
@@ -63,3 +81,18 @@ FROM (
   FROM ({_WORDS_SQL})
 ) WHERE rank <= 20
 """
+
+# Top 20 words behind the wrong predictions of each model.
+EXPLAIN_MODEL_ERRORS_SQL = f"""
+WITH p AS (SELECT example_id, modality, task, model, label, CASE WHEN logits[2] > logits[1] THEN 1 ELSE 0 END AS predicted
+           FROM val_logits WHERE logits IS NOT NULL),
+x AS (SELECT example_id, modality, task, model, min(label) AS label FROM p
+      GROUP BY ALL HAVING count(DISTINCT (label, predicted)) = 1 AND min(label) <> min(predicted)),
+e AS (SELECT DISTINCT x.* FROM x JOIN token_scores USING (example_id, modality, task, model)),
+s AS (SELECT modality, task, model, CASE WHEN label = 1 THEN 'missed' ELSE 'false_alarm' END AS error, word,
+             count(*) AS examples, sum(CASE WHEN label = 1 THEN score ELSE -score END) AS push
+      FROM e JOIN ({_WORDS_SQL}) USING (example_id) GROUP BY ALL)
+SELECT modality, task, model, error, CAST(rank AS INTEGER) AS rank, word, examples, push FROM (
+  SELECT *, row_number() OVER (PARTITION BY modality, task, model, error ORDER BY push DESC, word) AS rank FROM s WHERE push > 0
+) WHERE rank <= 20
+"""

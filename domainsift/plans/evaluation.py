@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsift.operators.metrics import (
+    batch_averaged_loss,
     binary_metrics,
     logit_margin,
     logits_to_prediction,
@@ -22,6 +23,7 @@ from domainsift.operators.metrics import (
     softplus,
 )
 from domainsift.session import materialize
+from domainsift.sources.runlogs import load_run_logs
 from domainsift.tables import read_table
 
 MODEL_KEY = ["modality", "task", "model"]
@@ -67,6 +69,13 @@ def evaluate_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation_report(stored_histogram(spark, data_dir))
 
 
+def check_logged_losses(spark: SparkSession, data_dir: str, batch_size: int = 512) -> DataFrame:
+    """Each model's validation loss averaged by rows and by batches, beside the lowest one in its logs."""
+    losses = batch_averaged_loss(read_table(spark, data_dir, "val_logits"), MODEL_KEY, "example_id", batch_size)
+    logs = load_run_logs(read_table(spark, data_dir, "run_logs"))
+    return losses.join(logs.groupBy(*MODEL_KEY).agg(F.min("val_loss").alias("logged_loss")), MODEL_KEY, "left")
+
+
 def logits_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities, predicted class, class name and confidence of every validation row."""
     df = read_table(spark, data_dir, "val_logits")
@@ -106,6 +115,24 @@ SELECT modality, task, model, label, round(logits[2] - logits[1], 2) AS d
 FROM val_logits WHERE logits IS NOT NULL
 """
 
+# Row-weighted and batch-weighted losses beside the logged ones.
+CHECK_LOGGED_LOSSES_SQL = """
+WITH l AS (
+  SELECT modality, task, model, example_id, ln(1 + exp(CASE WHEN label = 1 THEN logits[1] - logits[2]
+                                                       ELSE logits[2] - logits[1] END)) AS loss
+  FROM val_logits WHERE logits IS NOT NULL
+),
+n AS (SELECT *, (row_number() OVER (PARTITION BY modality, task, model ORDER BY example_id, loss) - 1) // 512 AS batch FROM l),
+b AS (SELECT modality, task, model, batch, count(*) AS n, avg(loss) AS mean FROM n GROUP BY ALL),
+m AS (SELECT modality, task, model, CAST(sum(n) AS BIGINT) AS rows, count(*) AS batches, sum(n * mean) / sum(n) AS row_loss,
+             avg(mean) AS batch_loss FROM b GROUP BY ALL),
+g AS (SELECT split_part(file_path, '/', 2) AS modality, split_part(split_part(file_path, '/', 3), '_', 2) AS model,
+             replace(split_part(split_part(file_path, '/', 3), '_', 1) || '.', 'phish.', 'phishing.') AS task,
+             min(val_loss) AS logged_loss FROM run_logs GROUP BY ALL)
+SELECT m.*, g.logged_loss FROM m LEFT JOIN g
+ON m.modality = g.modality AND m.model = g.model AND m.task || '.' = g.task
+"""
+
 # Per-model evaluation report (AUC by the pairwise-count formula over distinct scores).
 EVALUATE_TRAINED_MODELS_SQL = f"""
 WITH s AS ({_SCORED_SQL}),

@@ -39,6 +39,11 @@ def early_stop_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.early_stop_trace(_logs(spark, data_dir), patience=3)
 
 
+def compare_stopping_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which epoch early stopping keeps in every run when it watches loss, and when it watches F1."""
+    return runs.compare_monitors(_logs(spark, data_dir))
+
+
 def seconds_per_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training speed per run in seconds per epoch."""
     return runs.seconds_per_epoch(_logs(spark, data_dir))
@@ -129,6 +134,22 @@ SELECT file_path, epoch, val_loss, improved, best_epoch, since_best, stop FROM (
 ) WHERE first_stop IS NULL OR epoch <= first_stop
 """
 
+# Early stopping by loss and by F1, patience 3.
+COMPARE_STOPPING_MONITORS_SQL = """
+WITH e AS (SELECT file_path, epoch, min(val_loss) AS loss, max(val_f1) AS f1 FROM run_logs GROUP BY ALL),
+m AS (SELECT file_path, epoch, f1, 'loss' AS monitor, loss AS v FROM e
+      UNION ALL SELECT file_path, epoch, f1, 'f1', -f1 FROM e),
+i AS (SELECT *, NOT EXISTS (SELECT 1 FROM m o WHERE o.file_path = m.file_path AND o.monitor = m.monitor
+                            AND o.epoch < m.epoch AND o.v <= m.v) AS improved FROM m),
+s AS (SELECT i.*, (SELECT count(*) FROM i o WHERE o.file_path = i.file_path AND o.monitor = i.monitor AND o.epoch <= i.epoch
+        AND o.epoch > (SELECT max(b.epoch) FROM i b WHERE b.file_path = i.file_path AND b.monitor = i.monitor
+                       AND b.epoch <= i.epoch AND b.improved)) >= 3 AS stop FROM i),
+k AS (SELECT *, min(CASE WHEN stop THEN epoch END) OVER (PARTITION BY file_path, monitor) AS end_epoch FROM s)
+SELECT file_path, monitor, max(CASE WHEN improved THEN epoch END) AS best_epoch, max(epoch) AS last_epoch,
+       bool_or(stop) AS stopped, arg_max(f1, epoch) FILTER (WHERE improved) AS best_f1
+FROM k WHERE end_epoch IS NULL OR epoch <= end_epoch GROUP BY file_path, monitor
+"""
+
 # Seconds per epoch from the log timestamps.
 SECONDS_PER_EPOCH_SQL = f"""
 SELECT file_path, modality, task, model, CAST(count(DISTINCT epoch) AS INTEGER) AS epochs,
