@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domainsift.operators import runs
 from domainsift.session import new_output_path
-from domainsift.sources.runlogs import PATH_PATTERN, append_run_log, load_run_logs as load_logs, rounded_log_rows
+from domainsift.sources.runlogs import PATH_PATTERN, append_run_log, load_run_logs as load_logs, read_run_logs, rounded_log_rows
 from domainsift.tables import read_table
 
 
@@ -19,6 +19,11 @@ def load_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _logs(spark, data_dir)
 
 
+def read_log_folder(spark: SparkSession, root: str) -> DataFrame:
+    """All log files below a folder as one table with run identity and parsed epoch time."""
+    return load_logs(read_run_logs(spark, root))
+
+
 def compare_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of runs by best validation F1, with the F1-versus-time Pareto front per modality and task."""
     return runs.pareto_front(runs.run_leaderboard(_logs(spark, data_dir)))
@@ -55,8 +60,7 @@ def write_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the rounded rows, one per input row.
     """
     rows = read_table(spark, data_dir, "run_logs")
-    root = new_output_path(spark, "run_log_files")
-    append_run_log(rows, root.removeprefix("file:"), new_output_path(spark, "run_log_files_summary"))
+    append_run_log(rows, new_output_path(spark, "run_log_files"))
     return rounded_log_rows(rows)
 
 

@@ -7,11 +7,11 @@ the run's identity: ``run_id`` is only its start time.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterable
+import re
+from urllib.parse import unquote, urlsplit
+from uuid import uuid4
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 # Columns of a log file, in file order.
@@ -62,25 +62,24 @@ def with_identity(logs: DataFrame, path_col: str = "file_path") -> DataFrame:
     return logs.select("*", *[c.alias(n) for n, c in ident.items()])
 
 
-def read_run_logs(spark: SparkSession, paths: str | list[str], root: str | None = None) -> DataFrame:
-    """Read many run-log CSV files as one table with a ``file_path`` column.
+def _below(root: str) -> Column:
+    """Path of the file being read, relative to ``root`` (a path or a URL)."""
+    url = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    folder = re.escape(urlsplit(root).path.rstrip("/"))
+    return F.regexp_replace(url, rf"^(?:[a-zA-Z0-9]+:(?://[^/]*)?)?{folder}/", "")
 
-    ``file_path`` is the file's path, relative to ``root`` when given.
-    """
-    df = (
-        spark.read.option("header", "true")
-        .schema(LOG_SCHEMA)
-        .csv(paths)
-        .withColumn("file_path", F.col("_metadata.file_path"))
-    )
-    if root is not None:
-        prefix = root.rstrip("/") + "/"
-        df = df.withColumn("file_path", F.regexp_replace("file_path", r"^(file:)?" + _regex_escape(prefix), ""))
-    return df.select("file_path", *LOG_COLUMNS)
+
+def _log_files(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
 
 
-def _regex_escape(s: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in s)
+def read_run_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Read all run-log CSV files below ``root`` as one table.
+
+    ``file_path`` is the file's path below ``root``. A value that can't be read fails the job.
+    """
+    lines = _log_files(spark).option("header", "true").option("mode", "FAILFAST").schema(LOG_SCHEMA).csv(root)
+    return lines.select(_below(root).alias("file_path"), *LOG_COLUMNS)
 
 
 def load_run_logs(logs: DataFrame) -> DataFrame:
@@ -110,41 +109,42 @@ def rounded_log_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _append_files(root: str):
-    header = ",".join(LOG_COLUMNS)
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("epoch", kind="stable")
-        rel = pdf["file_path"].iloc[0]
-        target = os.path.join(root, rel)
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        new_file = not os.path.exists(target) or os.path.getsize(target) == 0
-        with open(target, "a", encoding="utf-8", newline="") as fh:
-            if new_file:
-                fh.write(header + "\n")
-            pdf[LOG_COLUMNS].to_csv(fh, header=False, index=False, lineterminator="\n")
-        return pd.DataFrame({"file_path": [rel], "lines": [len(pdf)]})
+def append_lines(rows: DataFrame, root: str) -> None:
+    """Append epoch rows to one CSV file per ``file_path`` under ``root``, on any shared file system.
 
-    return write
-
-
-def append_run_log(rows: DataFrame, root: str, summary_path: str) -> DataFrame:
-    """Append rounded epoch rows to one CSV file per ``file_path`` under ``root``.
-
-    Each run's rows are written by one task in epoch order after the lines the
-    file already holds; the header goes only into a new or empty file. ``root``
-    must be a folder every executor can write (a shared mount). The per-file
-    line counts are stored at ``summary_path`` and returned.
+    Lines follow those the file already holds, in epoch order; the header goes only into a new or
+    empty file. Spark writes the complete new files aside and each then replaces its old one by one
+    rename, so a retried task never appends twice.
     """
-    written = rounded_log_rows(rows).groupBy("file_path").applyInPandas(
-        _append_files(root), "file_path string, lines long"
+    spark = rows.sparkSession
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    files = hadoop.Path(root).getFileSystem(conf)
+    target = files.makeQualified(hadoop.Path(root))
+    files.mkdirs(target)
+    line = F.struct("epoch", F.to_csv(F.struct(*LOG_COLUMNS)).alias("line"))
+    new = rows.groupBy("file_path").agg(F.sort_array(F.collect_list(line))["line"].alias("new"))
+    held = _log_files(spark).text(root, wholetext=True).select(
+        _below(root).alias("file_path"), F.regexp_replace("value", r"\n+\z", "").alias("held")
     )
-    written.write.mode("errorifexists").parquet(summary_path)
-    return rows.sparkSession.read.parquet(summary_path)
-
-
-def log_files(root: str) -> Iterable[str]:
-    for base, _dirs, files in os.walk(root):
-        for f in files:
-            if f.endswith(".csv"):
-                yield os.path.join(base, f)
+    before = F.when(F.col("held") != "", F.col("held")).otherwise(F.lit(",".join(LOG_COLUMNS)))
+    whole = F.concat_ws("\n", before, F.array_join("new", "\n"))
+    aside = hadoop.Path(target, f"_{uuid4().hex}")
+    new.join(held, "file_path", "left").select("file_path", whole.alias("value")).write.partitionBy("file_path").text(
+        aside.toString()
+    )
+    context = hadoop.FileContext.getFileContext(target.toUri(), conf)
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    for folder in files.listStatus(aside):
+        if folder.isDirectory():
+            name = unquote(folder.getPath().getName().removeprefix("file_path="))
+            part = next(f.getPath() for f in files.listStatus(folder.getPath()) if f.getPath().getName().startswith("part-"))
+            path = hadoop.Path(target, name)
+            files.mkdirs(path.getParent())
+            context.rename(part, path, replace)
+    files.delete(aside, True)
+
+
+def append_run_log(rows: DataFrame, root: str) -> None:
+    """Append epoch results to their log files with the logger's rounding (see :func:`append_lines`)."""
+    append_lines(rounded_log_rows(rows), root)

@@ -70,9 +70,25 @@ def test_append_writes_header_once(spark, tmp_path):
         "file_path string, run_id string, epoch int, train_loss double, val_loss double, val_acc double, "
         "val_precision double, val_recall double, val_f1 double, timestamp string")
     root = str(tmp_path / "logs_out")
-    append_run_log(logs, root, str(tmp_path / "s1"))
-    append_run_log(logs, root, str(tmp_path / "s2"))
+    append_run_log(logs, root)
+    append_run_log(logs, root)
     lines = open(os.path.join(root, "logs/dns/malware_m_20250101_000000.csv")).read().splitlines()
     assert lines[0] == ",".join(LOG_COLUMNS)
     assert len(lines) == 5 and lines.count(lines[0]) == 1
     assert lines[1].startswith("20250101_000000,1,0.123457,0.765432,0.9123,")
+    assert [line.split(",")[1] for line in lines[1:]] == ["1", "2", "1", "2"]
+    read = run_jobs.read_log_folder(spark, root).collect()
+    assert {(r.file_path, r.modality, r.task, r.model) for r in read} == {
+        ("logs/dns/malware_m_20250101_000000.csv", "dns", "malware", "m")}
+    assert len(read) == 4
+    assert os.listdir(root) == ["logs"]
+
+
+def test_unreadable_log_value_fails(spark, tmp_path):
+    # A made-up log line whose epoch is not a number.
+    folder = tmp_path / "logs" / "dns"
+    folder.mkdir(parents=True)
+    line = "20250101_000000,first,0.1,0.1,0.1,0.1,0.1,0.1,2025-01-01 00:00:00"
+    (folder / "malware_m_20250101_000000.csv").write_text(",".join(LOG_COLUMNS) + "\n" + line + "\n")
+    with pytest.raises(Exception):
+        run_jobs.read_log_folder(spark, str(tmp_path)).collect()
