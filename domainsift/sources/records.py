@@ -104,17 +104,31 @@ def oid() -> Column:
     return F.col("raw._id.`$oid`")
 
 
+def _remaining(root: str, types: dict[str, str]) -> list[Column]:
+    """What the typed columns don't hold, so that no member of a document is lost.
+
+    ``other`` has members of the record that have no column or are not of its type, nulls included;
+    ``other_top`` has further members beside the record.
+    """
+    expected = F.create_map(*[F.lit(x) for pair in types.items() for x in pair])
+    typed = ["_id", "domain_name", root]
+    return [
+        F.map_filter(F.col(f"types.{root}"), lambda k, v: ~variant_type(v).eqNullSafe(F.try_element_at(expected, k))).alias("other"),
+        F.map_filter(F.from_json("doc", "map<string,variant>"), lambda k, _v: ~k.isin(typed)).alias("other_top"),
+    ]
+
+
 def rdap_typed(parsed: DataFrame) -> DataFrame:
     """The typed RDAP table: every documented member as a column, entity order kept.
 
     ``entities`` is ``map<role, array<map<key, variant>>>``; roles and entity
-    keys stay in document order. Members outside the documented set are kept
-    in ``other`` so the table holds the whole document.
+    keys stay in document order. All other members are kept in ``other`` and ``other_top``.
     """
     root = "rdap"
     entities_raw = F.from_json(member_raw(root, "entities"), "map<string,string>")
     entities = F.transform_values(entities_raw, lambda _k, v: F.from_json(v, "array<map<string,variant>>"))
-    known = RDAP_STRING_FIELDS + RDAP_DATE_FIELDS + RDAP_LIST_FIELDS + ["dnssec", "entities"]
+    types = dict.fromkeys(RDAP_STRING_FIELDS, "STRING") | dict.fromkeys([*RDAP_DATE_FIELDS, "entities"], "OBJECT")
+    types |= dict.fromkeys(RDAP_LIST_FIELDS, "ARRAY") | {"dnssec": "BOOLEAN"}
     cols = [
         "line_no",
         "source",
@@ -130,7 +144,7 @@ def rdap_typed(parsed: DataFrame) -> DataFrame:
     cols += [
         _when_type(root, "dnssec", "BOOLEAN", member_raw(root, "dnssec") == "true").alias("dnssec"),
         _when_type(root, "entities", "OBJECT", entities).alias("entities"),
-        F.map_filter(F.col(f"types.{root}"), lambda k, _v: ~k.isin(known)).alias("other"),
+        *_remaining(root, types),
     ]
     return parsed.select(*cols)
 
@@ -162,7 +176,7 @@ def dns_ns_hosts() -> Column:
 def dns_typed(parsed: DataFrame) -> DataFrame:
     """The typed DNS table: MX, NS and remarks keep key order and value types."""
     root = "dns"
-    known = DNS_LIST_FIELDS + DNS_ORDERED_OBJECTS + DNS_OBJECT_FIELDS + ["NS"]
+    types = dict.fromkeys(DNS_LIST_FIELDS, "ARRAY") | dict.fromkeys([*DNS_ORDERED_OBJECTS, *DNS_OBJECT_FIELDS, "NS"], "OBJECT")
     cols = [
         "line_no",
         "source",
@@ -180,8 +194,7 @@ def dns_typed(parsed: DataFrame) -> DataFrame:
         _when_type(root, "NS", "ARRAY", string_list(member_raw(root, "NS"))).alias("NS_list"),
     ]
     cols += [member_value(root, k).alias(k) for k in DNS_OBJECT_FIELDS]
-    cols.append(F.map_filter(F.col(f"types.{root}"), lambda k, _v: ~k.isin(known)).alias("other"))
-    return parsed.select(*cols)
+    return parsed.select(*cols, *_remaining(root, types))
 
 
 def dns_ingest_view(parsed: DataFrame) -> DataFrame:

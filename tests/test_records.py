@@ -2,7 +2,7 @@ import json
 
 from domainsift.operators.serialize import dns_text, rdap_text
 from domainsift.plans import records
-from domainsift.sources.records import parse_docs, quarantine
+from domainsift.sources.records import dns_typed, parse_docs, quarantine, rdap_typed
 from tests.oracle import assert_matches
 
 # Made-up export lines for the hand-computed cases.
@@ -59,6 +59,18 @@ def test_malformed_lines_are_quarantined(spark):
     assert bad == {2: "malformed", 3: "malformed", 4: "empty", 5: "malformed"}
 
 
+def test_typed_tables_keep_unexpected_members(spark):
+    # Made-up documents with members of unexpected types and an extra top-level key.
+    rdap = '{"_id_old":7,"domain_name":"a.example","rdap":{"handle":12,"dnssec":"signed","name":"N","port43":null,"new":[1]}}'
+    row = rdap_typed(parse_docs(_exports(spark, [rdap]), "rdap")).selectExpr(
+        "name", "to_json(other) as other", "to_json(other_top) as top").first()
+    assert row.name == "N" and json.loads(row.top) == {"_id_old": 7}
+    assert json.loads(row.other) == {"handle": 12, "dnssec": "signed", "port43": None, "new": [1]}
+    dns = '{"_id_old":7,"dns":{"A":"192.0.2.1","MX":{"m.example":{}}}}'
+    row = dns_typed(parse_docs(_exports(spark, [dns]), "dns")).selectExpr("to_json(other) as other", "to_json(other_top) as top").first()
+    assert json.loads(row.other) == {"A": "192.0.2.1"} and json.loads(row.top) == {"_id_old": 7}
+
+
 def test_ingest_rdap_matches_sql(spark, sf):
     assert_matches(records.ingest_rdap_docs(spark, sf), sf, records.INGEST_RDAP_SQL)
 
