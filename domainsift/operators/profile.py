@@ -20,14 +20,12 @@ from pyspark.sql import functions as F
 
 from domainsift.functions.jsondoc import variant_type
 from domainsift.functions.stats import CHI2_CRITICAL_1DF_05, chi_square_p, cohens_h, yates_chi_square
-from domainsift.functions.text import is_blank
+from domainsift.operators.rdap_docs import flattened_cells
 
 SOURCES = ("benign", "malware", "phishing")
 TASKS = ("malware", "phishing")
 BENIGN = "benign"
 MISSING_THRESHOLD = 0.70
-# Object levels descended below the record root when flattening RDAP documents.
-RDAP_FLATTEN_DEPTH = 4
 
 CELL_TYPE = "array<struct<column: string, vtype: string, raw: string>>"
 
@@ -36,67 +34,36 @@ def _cell(column: Column, vtype: Column, raw: Column) -> Column:
     return F.struct(column.alias("column"), vtype.alias("vtype"), raw.alias("raw"))
 
 
-def _children(path: Column, raw: Column) -> Column:
-    """Cells of the members of a JSON object given as text, paths prefixed by ``path``."""
-    raw_map = F.from_json(raw, "map<string,string>")
-    types = F.map_values(F.from_json(raw, "map<string,variant>"))
-    return F.zip_with(
-        F.map_entries(raw_map),
-        types,
-        lambda e, v: _cell(F.concat(path, F.lit("."), e["key"]), variant_type(v), e["value"]),
-    )
-
-
 def _top_cells(root: str) -> Column:
     raw_map = F.col(f"raw.{root}")
     types = F.map_values(F.col(f"types.{root}"))
     return F.zip_with(F.map_entries(raw_map), types, lambda e, v: _cell(e["key"], variant_type(v), e["value"]))
 
 
-def _descend(cells: Column) -> Column:
-    def expand(c: Column) -> Column:
-        return F.when(c["vtype"] == "OBJECT", _children(c["column"], c["raw"])).otherwise(F.array(c))
-
-    return F.flatten(F.transform(cells, expand))
-
-
 def _domain_cell() -> Column:
     return _cell(F.lit("domain_name"), variant_type(F.col("types.domain_name")), F.col("raw.domain_name"))
 
 
-def _with_value(cells: Column, blank_is_missing: bool) -> Column:
-    """Add ``missing`` and ``value`` (compact JSON, document key order) to raw cells."""
-
-    def finish(c: Column) -> Column:
-        vtype, raw = c["vtype"], c["raw"]
-        missing = vtype.isNull() | (vtype == "VOID")
-        if blank_is_missing:
-            missing = missing | ((vtype == "STRING") & is_blank(raw)) | ((vtype == "ARRAY") & (raw == "[]"))
-        value = F.when(vtype == "STRING", F.to_json(F.array(raw)).substr(F.lit(2), F.length(F.to_json(F.array(raw))) - 2))
-        value = value.otherwise(raw)
-        return F.struct(c["column"].alias("column"), missing.alias("missing"), value.alias("value"))
-
-    return F.transform(cells, finish)
-
-
-def rdap_cells(parsed: DataFrame, depth: int = RDAP_FLATTEN_DEPTH) -> DataFrame:
-    """Add ``cells``: ``domain_name`` and every leaf path under ``rdap``.
+def rdap_cells(parsed: DataFrame, doc: str = "doc") -> DataFrame:
+    """Add ``cells``: ``domain_name`` and every leaf path under ``rdap``, at any depth.
 
     A cell is missing when null, a blank string or an empty list. Paths with a
-    part starting with ``_id`` are left out; objects deeper than ``depth``
-    levels are kept whole as leaves.
+    part starting with ``_id`` are left out.
     """
-    cells = F.coalesce(_top_cells("rdap"), F.array().cast(CELL_TYPE))
-    for _ in range(depth - 1):
-        cells = _descend(cells)
-    cells = F.filter(cells, lambda c: ~F.regexp_like(c["column"], F.lit(r"(^|\.)_id")))
-    return parsed.withColumn("cells", _with_value(F.concat(F.array(_domain_cell()), cells), blank_is_missing=True))
+    return parsed.withColumn("cells", flattened_cells(F.col(doc)))
 
 
 def dns_cells(parsed: DataFrame) -> DataFrame:
     """Add ``cells``: ``domain_name`` and every member of ``dns`` kept whole; missing means null."""
+
+    def finish(c: Column) -> Column:
+        quoted = F.to_json(F.array(c["raw"]))
+        value = F.when(c["vtype"] == "STRING", quoted.substr(F.lit(2), F.length(quoted) - 2)).otherwise(c["raw"])
+        missing = c["vtype"].isNull() | (c["vtype"] == "VOID")
+        return F.struct(c["column"].alias("column"), missing.alias("missing"), value.alias("value"))
+
     cells = F.coalesce(_top_cells("dns"), F.array().cast(CELL_TYPE))
-    return parsed.withColumn("cells", _with_value(F.concat(F.array(_domain_cell()), cells), blank_is_missing=False))
+    return parsed.withColumn("cells", F.transform(F.concat(F.array(_domain_cell()), cells), finish))
 
 
 def exploded_cells(df: DataFrame, keep: Sequence[str] = ("line_no", "source")) -> DataFrame:
@@ -111,26 +78,27 @@ def missing_profile(cells_df: DataFrame, sources: Sequence[str] = SOURCES) -> Da
 
     ``seen`` tells whether the column occurs (present or not) in a document of
     that source; a column never seen in a source is missing in all its rows.
-    One pass: a single aggregate keyed by (column, source), whose rows are
-    per-column statistics and are collected. Every document has exactly one
-    ``domain_name`` cell, so its counts are the source row counts.
+    Every document has exactly one ``domain_name`` cell, so the count of those
+    cells is the source's row count.
     """
     stats = (
         exploded_cells(cells_df)
         .groupBy("column", "source")
         .agg(F.count(F.lit(1)).alias("cells"), F.count_if(~F.col("missing")).alias("present"))
-        .collect()
     )
-    rows = {r["source"]: r["cells"] for r in stats if r["column"] == "domain_name"}
-    present = {(r["column"], r["source"]): r["present"] for r in stats}
-    columns = sorted({r["column"] for r in stats})
-    out = [
-        (c, s, rows.get(s, 0), rows.get(s, 0) - present.get((c, s), 0), (c, s) in present)
-        for c in columns
-        for s in sources
-    ]
-    return cells_df.sparkSession.createDataFrame(
-        out, "column string, source string, rows bigint, missing bigint, seen boolean"
+    by_source = F.map_from_entries(F.collect_list(F.struct("source", F.struct("cells", "present"))))
+    every_source = F.explode(F.array(*[F.lit(s) for s in sources])).alias("source")
+    grid = (
+        stats.groupBy("column").agg(by_source.alias("found"))
+        .select("column", "found", every_source)
+        .select("column", "source", F.try_element_at("found", F.col("source")).alias("cell"))
+    )
+    # The windows run over one row per column and source.
+    rows = F.max(F.when(F.col("column") == "domain_name", F.col("cell.cells"))).over(Window.partitionBy("source"))
+    return grid.withColumn("rows", F.coalesce(rows, F.lit(0))).select(
+        "column", "source", "rows",
+        (F.col("rows") - F.coalesce("cell.present", F.lit(0))).alias("missing"),
+        F.col("cell").isNotNull().alias("seen"),
     )
 
 

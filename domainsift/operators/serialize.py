@@ -1,31 +1,20 @@
 """Record serialisation: one text per record in the model's input format.
 
-A record becomes ``[CLS] name: value [SEP] name: value [SEP] ... [SEP]``. All
-rendering is done with native column expressions (higher-order functions over
-arrays and maps), so it runs per row inside the JVM with no shuffle.
+A record becomes ``[CLS] name: value [SEP] name: value [SEP] ... [SEP]``.
+Rendering works row by row with no shuffle: DNS and geolocation records with
+native column expressions, RDAP entities in Arrow batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domainsift.functions.jsondoc import let, variant_string, variant_type
+from domainsift.functions.jsondoc import variant_string, variant_type
 from domainsift.functions.text import NA, field, join_or_na, normalize_domain, record_text
+from domainsift.operators.rdap_docs import RDAP_ENTITY_KEYS, RDAP_LIST_FIELDS, rendered_fields
 from domainsift.sources.records import member_raw, member_type, member_value, ordered_keys, string_list
 
-# Entity roles rendered into RDAP text, each with the fixed key list of its entities.
-RDAP_ENTITY_KEYS = {
-    "abuse": ["name", "type", "email", "url", "tel", "handle"],
-    "registrar": ["name", "email", "whois_server", "url", "tel", "handle", "type"],
-    "registrant": ["name", "email", "whois_server", "url", "rir", "tel", "handle", "type"],
-    "admin": ["name", "email", "handle", "type"],
-}
-RDAP_LIST_FIELDS = ["nameservers", "status"]
-DIALECTS = ("malware", "phishing")
-
 _WS_EDGES = r"(?U)^\s+|\s+$"
 
 
@@ -78,60 +67,6 @@ def geo_text(domain_name: Column, ip_data: Column, strip: str = "charset") -> Co
 # ---------------------------------------------------------------------- RDAP
 
 
-def _entity_value(raw: Column, vtype: Column, dialect: str) -> Column:
-    """Render one entity value; null means ``NA``."""
-    empty_nested = vtype.isin("ARRAY", "OBJECT") & raw.isin("[]", "{}")
-    if dialect == "malware":
-        number_zero = ~vtype.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT", "VOID") & (
-            raw.try_cast("double") == 0
-        )
-        rendered = (
-            F.when(vtype.isNull() | (vtype == "VOID"), F.lit(None))
-            .when(vtype == "BOOLEAN", F.when(raw == "true", F.lit("True")))
-            .when(empty_nested | number_zero, F.lit(None))
-            .otherwise(raw)
-        )
-        trimmed = strip_ws(rendered)
-        return F.when(trimmed != "", trimmed)
-    if dialect == "phishing":
-        return (
-            F.when(vtype.isNull() | (vtype == "VOID"), F.lit(None))
-            .when((vtype == "STRING") & (raw == ""), F.lit(None))
-            .when(empty_nested, F.lit(None))
-            .when(vtype == "BOOLEAN", F.when(raw == "true", F.lit("True")).otherwise(F.lit("False")))
-            .otherwise(raw)
-        )
-    raise ValueError(f"unknown dialect {dialect!r}")
-
-
-def render_entities(role_raw: Column, keys: Sequence[str], name: str, dialect: str = "malware") -> Column:
-    """``"<name>: k1: v1 | k2: v2 ; k1: ..."`` for a list of entity objects given as JSON text.
-
-    Each entity is rendered over the fixed ``keys`` (case-sensitive), with
-    ``NA`` for absent or empty values. A missing, non-list or empty role
-    renders as ``"<name>: NA"``.
-    """
-    raw_items = F.from_json(role_raw, "array<map<string,string>>")
-    typed_items = F.from_json(role_raw, "array<map<string,variant>>")
-
-    def entity(raw_e: Column, typed_e: Column) -> Column:
-        def part(k: str) -> Column:
-            bound = F.struct(raw_e[k].alias("raw"), variant_type(typed_e[k]).alias("vtype"))
-            value = let(bound, lambda b: _entity_value(b["raw"], b["vtype"], dialect))
-            return F.concat(F.lit(f"{k}: "), F.coalesce(value, F.lit(NA)))
-
-        return F.concat_ws(" | ", *[part(k) for k in keys])
-
-    rendered = F.zip_with(raw_items, typed_items, entity)
-    return field(name, F.when(F.size(rendered) > 0, F.array_join(rendered, " ; ")))
-
-
-def render_list(items: Column, name: str) -> Column:
-    """``"<name>: a, b"``: null and empty items dropped, then trimmed; ``NA`` when none."""
-    kept = F.transform(F.filter(items, lambda v: v.isNotNull() & (v != "")), strip_ws)
-    return field(name, F.when(F.size(kept) > 0, F.array_join(kept, ", ")))
-
-
 # Column (flattened field name) behind each rendered RDAP field.
 RDAP_FIELD_COLUMNS = {
     "domain": "domain_name",
@@ -149,35 +84,24 @@ def _masked(name: str, rendered: Column, available: dict | None, columns: dict)
     return F.when(available[columns[name]], rendered).otherwise(F.lit(f"{name}: {NA}"))
 
 
-def rdap_fields(dialect: str = "malware", strip: str = "charset", available: dict | None = None) -> list[Column]:
+def rdap_fields(
+    dialect: str = "malware", strip: str = "charset", available: dict | None = None, doc: str = "doc"
+) -> list[Column]:
     """Rendered fields of a parsed RDAP document (see ``sources.records.parse_docs``).
 
     ``available`` maps a column name to a boolean column; where it is false
     the field renders as ``NA``, as a pruned column does.
     """
-    root = "rdap"
-    entities = F.when(
-        member_type(root, "entities") == "OBJECT",
-        F.from_json(member_raw(root, "entities"), "map<string,string>"),
-    )
-    fields = [_masked("domain", domain_field(F.col("raw.domain_name"), strip), available, RDAP_FIELD_COLUMNS)]
-    for role, keys in RDAP_ENTITY_KEYS.items():
-        role_raw = entities[role]
-        is_list = variant_type(F.try_variant_get(member_value(root, "entities"), f"$['{role}']", "variant")) == "ARRAY"
-        rendered = render_entities(F.when(is_list, role_raw), keys, role, dialect)
-        fields.append(_masked(role, rendered, available, RDAP_FIELD_COLUMNS))
-    for name in RDAP_LIST_FIELDS:
-        items = F.when(member_type(root, name) == "ARRAY", string_list(member_raw(root, name)))
-        fields.append(_masked(name, render_list(items, name), available, RDAP_FIELD_COLUMNS))
-    return fields
+    rendered = rendered_fields(F.col(doc), dialect)
+    fields = {"domain": domain_field(F.col("raw.domain_name"), strip)}
+    fields |= {name: rendered[name] for name in [*RDAP_ENTITY_KEYS, *RDAP_LIST_FIELDS]}
+    return [_masked(name, text, available, RDAP_FIELD_COLUMNS) for name, text in fields.items()]
 
 
 def rdap_text(
     parsed: DataFrame, dialect: str = "malware", out: str = "text", strip: str = "charset", available: dict | None = None
 ) -> DataFrame:
     """Add the serialised RDAP text of every parsed document."""
-    if dialect not in DIALECTS:
-        raise ValueError(f"unknown dialect {dialect!r}")
     return parsed.withColumn(out, record_text(rdap_fields(dialect, strip, available)))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from domainsift.operators.ranking import add_rank
 PAD, UNK = "<pad>", "<unk>"
 RESERVED = {PAD: 0, UNK: 1}
 STRATEGIES = ("char", "ngram")
+# Largest vocabulary sent to every worker when encoding: about 100 MB as a Python dictionary.
+MAX_LOOKUP_UNITS = 1_000_000
 
 
 def code_points(text: Column) -> Column:
@@ -68,27 +71,56 @@ def encode(
     strategy: str = "char",
     n: int = 3,
     keep: Sequence[str] = (),
+    max_lookup: int = MAX_LOOKUP_UNITS,
 ) -> DataFrame:
     """Fixed-length ``input_ids`` and ``attention_mask`` for every row.
 
     Units are looked up in ``vocab`` (unknown units get 1), cut to the first
     ``max_length`` and right-padded with 0; the mask is 1 where the id is not
-    0. The lookup is a join on the unit, then the ids are regrouped per row in position order.
+    0. A vocabulary of at most ``max_lookup`` units goes to every worker, which
+    encodes rows where they are; a larger one is joined on the unit. Both give the same ids.
     """
     carried = [key, *keep]
+    known = vocab.select("token", "token_id").limit(max_lookup + 1).collect()
+    if len(known) <= max_lookup:
+        encoded = _ids_by_lookup(df, dict(known), text, carried, max_length, strategy, n)
+    else:
+        encoded = _ids_by_join(df, vocab, text, carried, max_length, strategy, n)
+    ids = F.col("__ids")
+    padded = F.concat(ids, F.array_repeat(F.lit(RESERVED[PAD]), F.lit(max_length) - F.size(ids)))
+    return encoded.select(*carried, padded.alias("input_ids")).withColumn(
+        "attention_mask", F.transform("input_ids", lambda i: F.when(i != 0, 1).otherwise(0))
+    )
+
+
+def _ids_by_lookup(
+    df: DataFrame, ids: dict[str, int], text: str, carried: list[str], max_length: int, strategy: str, n: int
+) -> DataFrame:
+    width = {"char": 1, "ngram": n}[strategy]
+    shared = df.sparkSession.sparkContext.broadcast(ids)
+
+    @F.arrow_udf("array<int>")
+    def lookup(texts: pa.Array) -> pa.Array:
+        find, unknown = shared.value.get, RESERVED[UNK]
+
+        def encoded(t: str | None) -> list[int]:
+            count = min(max_length, len(t) - width + 1) if t else 0
+            return [find(t[i : i + width], unknown) for i in range(count)]
+
+        return pa.array([encoded(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+
+    return df.select(*carried, lookup(F.col(text)).alias("__ids"))
+
+
+def _ids_by_join(
+    df: DataFrame, vocab: DataFrame, text: str, carried: list[str], max_length: int, strategy: str, n: int
+) -> DataFrame:
     units = df.select(*carried, F.slice(tokenize(F.col(text), strategy, n), 1, max_length).alias("__u"))
     exploded = units.select(*carried, F.posexplode_outer("__u").alias("__pos", "token"))
     joined = exploded.join(vocab, "token", "left")
-    token_id = F.when(F.col("token").isNull(), F.lit(None)).otherwise(F.coalesce(F.col("token_id"), F.lit(RESERVED[UNK])))
-    pairs = F.array_sort(F.collect_list(F.when(token_id.isNotNull(), F.struct(F.col("__pos"), token_id.alias("id")))))
-    grouped = joined.groupBy(*carried).agg(pairs.alias("__pairs"))
-    ids = F.transform(F.col("__pairs"), lambda p: p["id"])
-    padded = F.concat(ids, F.array_repeat(F.lit(RESERVED[PAD]), F.lit(max_length) - F.size(ids)))
-    return grouped.select(
-        *carried,
-        padded.cast("array<int>").alias("input_ids"),
-        F.transform(padded, lambda i: F.when(i != 0, 1).otherwise(0)).cast("array<int>").alias("attention_mask"),
-    )
+    known_or_unk = F.struct("__pos", F.coalesce("token_id", F.lit(RESERVED[UNK])).cast("int").alias("id"))
+    pairs = F.array_sort(F.collect_list(F.when(F.col("token").isNotNull(), known_or_unk)))
+    return joined.groupBy(*carried).agg(F.transform(pairs, lambda p: p["id"]).alias("__ids"))
 
 
 def length_histogram(df: DataFrame, by: Sequence[str], text: str) -> DataFrame:

@@ -75,7 +75,7 @@ def _featureless(spark, data_dir, root):
 
 def _value_counts(spark, data_dir, root):
     cells = _stored_cells(spark, data_dir, root)
-    profile = prof.missing_profile(cells)
+    profile = materialize(prof.missing_profile(cells), f"{root}_profile")
     return prof.top_values(cells, prof.task_rates(profile), profile)
 
 

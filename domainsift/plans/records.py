@@ -8,19 +8,16 @@ from pyspark.sql import functions as F
 from domainsift.operators.serialize import dns_text, rdap_text
 from domainsift.session import new_output_path
 from domainsift.sources.records import (
-    dns_ingest_view,
     dns_typed,
     dns_typed_view,
     parse_docs,
     quarantine,
-    rdap_ingest_view,
     rdap_typed,
     rdap_typed_view,
     write_ingest,
 )
 from domainsift.tables import read_table
 
-INGEST_VIEWS = {"rdap": rdap_ingest_view, "dns": dns_ingest_view}
 STORED_VIEWS = {"rdap": rdap_typed_view, "dns": dns_typed_view}
 TYPED_TABLES = {"rdap": rdap_typed, "dns": dns_typed}
 

@@ -149,22 +149,6 @@ def rdap_typed(parsed: DataFrame) -> DataFrame:
     return parsed.select(*cols)
 
 
-def rdap_ingest_view(parsed: DataFrame) -> DataFrame:
-    """Per-line summary of a parsed RDAP export (the columns users query most)."""
-    root = "rdap"
-    return parsed.select(
-        "line_no",
-        "source",
-        F.col("exported_at").cast("timestamp_ntz").alias("exported_at"),
-        oid().alias("oid"),
-        F.col("raw.domain_name").alias("domain_name"),
-        _when_type(root, "dnssec", "BOOLEAN", member_raw(root, "dnssec") == "true").alias("dnssec"),
-        _when_type(root, "nameservers", "ARRAY", string_list(member_raw(root, "nameservers"))).alias("nameservers"),
-        _when_type(root, "status", "ARRAY", string_list(member_raw(root, "status"))).alias("status"),
-        _when_type(root, "entities", "OBJECT", ordered_keys(member_raw(root, "entities"))).alias("roles"),
-    )
-
-
 def dns_ns_hosts() -> Column:
     """Name-server hosts of a DNS document: object keys in order, or list items."""
     root = "dns"
@@ -197,26 +181,6 @@ def dns_typed(parsed: DataFrame) -> DataFrame:
     return parsed.select(*cols, *_remaining(root, types))
 
 
-def dns_ingest_view(parsed: DataFrame) -> DataFrame:
-    """Per-line summary of a parsed DNS export."""
-    root = "dns"
-    soa = member_value(root, "SOA")
-    return parsed.select(
-        "line_no",
-        "source",
-        F.col("exported_at").cast("timestamp_ntz").alias("exported_at"),
-        oid().alias("oid"),
-        F.col("raw.domain_name").alias("domain_name"),
-        _when_type(root, "MX", "OBJECT", ordered_keys(member_raw(root, "MX"))).alias("mx_hosts"),
-        dns_ns_hosts().alias("ns_hosts"),
-        F.when(variant_type(soa) == "OBJECT", variant_string(F.try_variant_get(soa, "$.primary_ns", "variant"))).alias(
-            "soa_primary_ns"
-        ),
-        _when_type(root, "A", "ARRAY", F.json_array_length(member_raw(root, "A"))).cast("int").alias("a_count"),
-        _when_type(root, "remarks", "OBJECT", ordered_keys(member_raw(root, "remarks"))).alias("remark_keys"),
-    )
-
-
 def write_ingest(parsed_typed: DataFrame, bad_lines: DataFrame, typed_path: str, quarantine_path: str) -> None:
     """Append the typed table and the quarantine table as Parquet."""
     parsed_typed.write.mode("append").parquet(typed_path)

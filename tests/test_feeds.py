@@ -98,3 +98,15 @@ def test_sketches_within_bounds(spark, sf):
             lo = ls[max(0, math.floor((q - 0.01) * n) - 1)]
             hi = ls[min(n - 1, math.ceil((q + 0.01) * n))]
             assert lo <= v <= hi
+
+
+def test_encoding_by_join_gives_the_same_ids(spark):
+    # Made-up names: unknown characters, an emoji, empty, null, and longer than the limit.
+    rows = spark.createDataFrame([(1, "abcab"), (2, "xy\U0001f600a"), (3, ""), (4, None), (5, "abcabcabc")], "id long, t string")
+    for strategy in tokens.STRATEGIES:
+        vocab = tokens.build_vocab(rows.filter("id = 1"), "t", strategy)
+        by_lookup = tokens.encode(rows, vocab, "t", "id", 6, strategy)
+        by_join = tokens.encode(rows, vocab, "t", "id", 6, strategy, max_lookup=1)
+        assert by_lookup.dtypes == by_join.dtypes
+        assert sorted(by_lookup.collect()) == sorted(by_join.collect())
+        assert "Exchange" not in by_lookup._jdf.queryExecution().executedPlan().toString()

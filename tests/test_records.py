@@ -1,5 +1,8 @@
 import json
 
+import pytest
+
+from domainsift.operators.profile import flat_cells, rdap_cells
 from domainsift.operators.serialize import dns_text, rdap_text
 from domainsift.plans import records
 from domainsift.sources.records import dns_typed, parse_docs, quarantine, rdap_typed
@@ -79,7 +82,70 @@ def test_ingest_dns_matches_sql(spark, sf):
     assert_matches(records.ingest_dns_docs(spark, sf), sf, records.INGEST_DNS_SQL)
 
 
-def test_render_jobs_cover_every_well_formed_line(spark, sf):
-    n = spark.read.parquet(f"{sf}/rdap_docs.parquet").count()
-    assert records.render_rdap_text_malware(spark, sf).count() == n - 1
-    assert records.render_dns_text(spark, sf).filter("text like '[CLS] domain: %'").count() > 0
+# Keys shown for the entities of each role.
+ROLE_KEYS = {
+    "abuse": "name type email url tel handle",
+    "registrar": "name email whois_server url tel handle type",
+    "registrant": "name email whois_server url rir tel handle type",
+    "admin": "name email handle type",
+}
+
+
+def _expected_text(doc: str, empty: tuple, trim: bool) -> str:
+    """RDAP text by plain string building; ``empty`` lists the values shown as NA."""
+    document = json.loads(doc)
+    rdap = document["rdap"]
+    parts = ["domain: " + (document["domain_name"] or "NA").lower().lstrip("w.")]
+    for role, keys in ROLE_KEYS.items():
+        shown = []
+        for entity in (rdap.get("entities") or {}).get(role) or []:
+            pairs = []
+            for key in keys.split():
+                value = entity.get(key)
+                text = json.dumps(value, separators=(",", ":"), ensure_ascii=False) if isinstance(value, (dict, list)) else str(value)
+                text = "NA" if any(value is e or value == e for e in empty) else text.strip() if trim else text
+                pairs.append(f"{key}: {text or 'NA'}")
+            shown.append(" | ".join(pairs))
+        parts.append(f"{role}: " + (" ; ".join(shown) or "NA"))
+    for name in ("nameservers", "status"):
+        parts.append(f"{name}: " + (", ".join(v.strip() for v in rdap.get(name) or [] if v) or "NA"))
+    return "[CLS] " + " [SEP] ".join(parts) + " [SEP]"
+
+
+@pytest.mark.parametrize(
+    "job, empty, trim",
+    [
+        (records.render_rdap_text_malware, (None, "", 0, False, [], {}), True),
+        (records.render_rdap_text_phishing, (None, "", []), False),
+    ],
+)
+def test_rdap_text_of_every_line(spark, sf, job, empty, trim):
+    exports = spark.read.parquet(f"{sf}/rdap_docs.parquet")
+    want = {r.line_no: _expected_text(r.doc, empty, trim) for r in parse_docs(exports, "rdap").select("line_no", "doc").collect()}
+    assert {r.line_no: r.text for r in job(spark, sf).collect()} == want
+
+
+def test_rdap_text_of_odd_entities(spark):
+    # Made-up entities: an item that is no object, an empty object as a value, a number with its own spelling,
+    # half a surrogate pair, and a role that is no list.
+    doc = ('{"domain_name":null,"rdap":{"entities":{"abuse":["x",{"name":{},"type":1.50,"email":"\\ud800"}],'
+           '"admin":{"name":"A"}},"status":"ok"}}')
+    parsed = parse_docs(_exports(spark, [doc, '{"rdap":[]}']), "rdap")
+    first, second = [r.text for r in rdap_text(parsed, "phishing").orderBy("line_no").collect()]
+    assert "domain: NA [SEP] abuse: name: {} | type: 1.50 | email: ? | url: NA | tel: NA | handle: NA [SEP]" in first
+    assert "admin: NA [SEP] nameservers: NA [SEP] status: NA" in first
+    assert second.count(": NA") == 7
+    assert "abuse: name: NA | type: 1.50 |" in rdap_text(parsed, "malware").orderBy("line_no").first().text
+
+
+def test_rdap_objects_are_flattened_at_any_depth(spark):
+    # Made-up document with objects six levels deep.
+    doc = '{"domain_name":"a.example","rdap":{"a":{"b":{"c":{"d":{"e":{"f":"x"}}}}},"g":{"_id":1,"h":[{"i":1}],"j":" "},"k":{}}}'
+    cells = flat_cells(rdap_cells(parse_docs(_exports(spark, [doc]), "rdap")))
+    assert {r.column: r.value for r in cells.collect()} == {
+        "domain_name": '"a.example"', "a.b.c.d.e.f": '"x"', "g.h": '[{"i":1}]'}
+
+
+def test_dns_text_covers_every_well_formed_line(spark, sf):
+    n = parse_docs(spark.read.parquet(f"{sf}/dns_docs.parquet"), "dns").count()
+    assert records.render_dns_text(spark, sf).filter("text like '[CLS] domain: %'").count() == n
