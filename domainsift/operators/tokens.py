@@ -8,7 +8,7 @@ Units are Unicode code points (``char``) or overlapping code-point n-grams
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -123,6 +123,52 @@ def _ids_by_join(
     return joined.groupBy(*carried).agg(F.transform(pairs, lambda p: p["id"]).alias("__ids"))
 
 
+# Marks of the record text format, each a token of its own; and what a word is: one punctuation character or ASCII
+# symbol, or a run of anything else but white space.
+_MARKS = r"\[(CLS|SEP)\]"
+_PUNCTUATION = r"\p{P}$+<=>^`|~"
+_WORDS = rf"(?U)[{_PUNCTUATION}]|[^\s{_PUNCTUATION}]+"
+# Words whose piece counts a task remembers before it starts afresh.
+REMEMBERED_WORDS = 200_000
+
+
+def subword_length(text: Column, pieces: Collection[str]) -> Column:
+    """Number of subword tokens of serialised records, the two that a model adds included.
+
+    ``pieces`` is a WordPiece vocabulary, in which ``##`` begins the pieces that continue a word. Words are
+    lower-cased and cut from the left into the longest listed pieces; a word that can't be cut is one token.
+    """
+    listed = frozenset(pieces)
+    longest = max(map(len, listed), default=0)
+
+    def count(word: str) -> int:
+        found, start, mark = 0, 0, ""
+        while start < len(word):
+            ends = range(min(len(word), start + longest), start, -1)
+            end = next((e for e in ends if mark + word[start:e] in listed), None)
+            if end is None:
+                return 1
+            found, start, mark = found + 1, end, "##"
+        return found
+
+    @F.arrow_udf("long")
+    def total(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[str, int] = {}
+        for batch in batches:
+            sums = []
+            for words in batch.to_pylist():
+                if len(known) > REMEMBERED_WORDS:
+                    known.clear()
+                for word in words or ():
+                    if word not in known:
+                        known[word] = count(word)
+                sums.append(sum(known[w] for w in words or ()))
+            yield pa.array(sums, pa.int64())
+
+    words = F.regexp_extract_all(F.lower(F.regexp_replace(text, _MARKS, " ")), F.lit(_WORDS), 0)
+    return total(words) + F.regexp_count(text, F.lit(_MARKS)) + 2
+
+
 def length_histogram(df: DataFrame, by: Sequence[str], text: str) -> DataFrame:
     """``by..., length, count``: code-point lengths of non-null text (map-side combined)."""
     return (
@@ -135,8 +181,12 @@ def length_histogram(df: DataFrame, by: Sequence[str], text: str) -> DataFrame:
 PERCENTILES = {"p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99, "p100": 1.0}
 
 
-def token_length_stats(hist: DataFrame, by: Sequence[str], decimals: int = 2) -> DataFrame:
-    """Rows, mean and exact percentiles (linear interpolation) from a length histogram."""
+def token_length_stats(hist: DataFrame, by: Sequence[str], decimals: int | None = 2) -> DataFrame:
+    """Rows, mean and exact percentiles (linear interpolation) from a length histogram, rounded if asked."""
+
+    def rounded(c: Column) -> Column:
+        return c if decimals is None else F.round(c, decimals)
+
     qs = F.array(*[F.lit(q) for q in PERCENTILES.values()])
     agg = hist.groupBy(*by).agg(
         F.sum("count").alias("rows"),
@@ -146,8 +196,8 @@ def token_length_stats(hist: DataFrame, by: Sequence[str], decimals: int = 2) ->
     return agg.select(
         *by,
         F.col("rows").cast("bigint").alias("rows"),
-        F.round("mean", decimals).alias("mean"),
-        *[F.round(F.col("__p")[i], decimals).alias(name) for i, name in enumerate(PERCENTILES)],
+        rounded(F.col("mean")).alias("mean"),
+        *[rounded(F.col("__p")[i]).alias(name) for i, name in enumerate(PERCENTILES)],
     )
 
 

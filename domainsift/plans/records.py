@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from domainsift.functions.jsondoc import is_json_object, variant_string
 from domainsift.operators.serialize import dns_text, rdap_text
 from domainsift.session import new_output_path
 from domainsift.sources.records import (
     dns_typed,
     dns_typed_view,
+    geo_typed,
     parse_docs,
     quarantine,
     rdap_typed,
     rdap_typed_view,
+    read_export_lines,
     write_ingest,
 )
 from domainsift.tables import read_table
@@ -46,6 +49,30 @@ def ingest_dns_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest_query(spark, data_dir, "dns")
 
 
+def load_record_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Read exports kept as JSON-lines files: ``modality, source, oid, domain_name`` of every record.
+
+    Files lie under ``<folder>/<rdap, dns or geo>/source=<name>/``. Every record goes whole to the typed table of
+    its modality; lines that are not exactly one JSON object go to a quarantine table with their file.
+    """
+    listed = []
+    for modality in ("rdap", "dns", "geo"):
+        lines = read_export_lines(spark, f"{folder}/{modality}")
+        # What identifies a record, null where it is no string.
+        top = F.from_json("doc", "struct<_id: variant, domain_name: variant>")
+        lines = lines.withColumn("identity", F.struct(
+            variant_string(F.try_variant_get(top["_id"], "$['$oid']", "variant")).alias("oid"),
+            variant_string(top["domain_name"]).alias("domain_name"),
+        ))
+        keep = ["source", "file", "identity"]
+        typed = geo_typed(lines, keep) if modality == "geo" else TYPED_TABLES[modality](parse_docs(lines, modality), keep)
+        bad = lines.filter(~is_json_object(F.col("doc"))).select("source", "file", F.col("doc").alias("raw_text"))
+        typed_path = new_output_path(spark, f"{modality}_typed_files")
+        write_ingest(typed, bad, typed_path, new_output_path(spark, f"{modality}_quarantined_files"))
+        listed.append(spark.read.parquet(typed_path).select(F.lit(modality).alias("modality"), "source", "identity.*"))
+    return listed[0].unionByName(listed[1]).unionByName(listed[2])
+
+
 def render_rdap_text(spark: SparkSession, data_dir: str, dialect: str) -> DataFrame:
     parsed = parse_docs(read_table(spark, data_dir, "rdap_docs"), "rdap")
     return rdap_text(parsed, dialect).select("line_no", "text")

@@ -14,10 +14,13 @@ Lines that are empty or not exactly one JSON object go to a quarantine table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsift.functions.jsondoc import is_json_object, variant_string, variant_type
+from domainsift.functions.text import is_blank
 
 RAW_SCHEMA = {
     "rdap": "struct<_id: struct<`$oid`: string>, domain_name: string, rdap: map<string,string>>",
@@ -47,6 +50,24 @@ DNS_ORDERED_OBJECTS = ["MX", "remarks"]
 DNS_OBJECT_FIELDS = ["SOA", "zone_SOA", "dnssec", "sources"]
 
 
+# Columns of an export table that its typed table keeps.
+EXPORT_COLUMNS = ("line_no", "source", "exported_at")
+
+GEO_SCHEMA = (
+    "struct<ip_data: array<struct<ip: string, asn: bigint, geo: struct<country: string, country_code: string, "
+    "region: string, city: string, timezone: string>>>>"
+)
+
+
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of JSON-lines files under ``<folder>/source=<name>/``: ``doc, source, file``.
+
+    Empty and blank lines are left out. Compressed files are read by their extension.
+    """
+    lines = spark.read.schema("doc string, source string").text(folder)
+    return lines.select("doc", "source", F.col("_metadata.file_path").alias("file")).filter(~is_blank(F.col("doc")))
+
+
 def parse_docs(exports: DataFrame, root: str, doc_col: str = "doc") -> DataFrame:
     """Keep well-formed lines and add ``raw`` and ``types`` parses of ``doc``.
 
@@ -118,7 +139,7 @@ def _remaining(root: str, types: dict[str, str]) -> list[Column]:
     ]
 
 
-def rdap_typed(parsed: DataFrame) -> DataFrame:
+def rdap_typed(parsed: DataFrame, keep: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """The typed RDAP table: every documented member as a column, entity order kept.
 
     ``entities`` is ``map<role, array<map<key, variant>>>``; roles and entity
@@ -130,9 +151,7 @@ def rdap_typed(parsed: DataFrame) -> DataFrame:
     types = dict.fromkeys(RDAP_STRING_FIELDS, "STRING") | dict.fromkeys([*RDAP_DATE_FIELDS, "entities"], "OBJECT")
     types |= dict.fromkeys(RDAP_LIST_FIELDS, "ARRAY") | {"dnssec": "BOOLEAN"}
     cols = [
-        "line_no",
-        "source",
-        "exported_at",
+        *keep,
         oid().alias("oid"),
         F.col("raw.domain_name").alias("domain_name"),
     ]
@@ -157,14 +176,12 @@ def dns_ns_hosts() -> Column:
     return F.when(kind == "OBJECT", ordered_keys(raw)).when(kind == "ARRAY", string_list(raw))
 
 
-def dns_typed(parsed: DataFrame) -> DataFrame:
+def dns_typed(parsed: DataFrame, keep: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """The typed DNS table: MX, NS and remarks keep key order and value types."""
     root = "dns"
     types = dict.fromkeys(DNS_LIST_FIELDS, "ARRAY") | dict.fromkeys([*DNS_ORDERED_OBJECTS, *DNS_OBJECT_FIELDS, "NS"], "OBJECT")
     cols = [
-        "line_no",
-        "source",
-        "exported_at",
+        *keep,
         oid().alias("oid"),
         F.col("raw.domain_name").alias("domain_name"),
     ]
@@ -181,6 +198,18 @@ def dns_typed(parsed: DataFrame) -> DataFrame:
     return parsed.select(*cols, *_remaining(root, types))
 
 
+def geo_typed(lines: DataFrame, keep: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+    """The typed geolocation table; ``document`` holds each record whole, members without a column included."""
+    document = F.parse_json("doc")
+    return lines.filter(is_json_object(F.col("doc"))).select(
+        *keep,
+        F.try_variant_get(document, "$._id['$oid']", "string").alias("oid"),
+        F.try_variant_get(document, "$.domain_name", "string").alias("domain_name"),
+        F.from_json("doc", GEO_SCHEMA)["ip_data"].alias("ip_data"),
+        document.alias("document"),
+    )
+
+
 def write_ingest(parsed_typed: DataFrame, bad_lines: DataFrame, typed_path: str, quarantine_path: str) -> None:
     """Append the typed table and the quarantine table as Parquet."""
     parsed_typed.write.mode("append").parquet(typed_path)
