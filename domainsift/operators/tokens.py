@@ -11,10 +11,11 @@ import math
 from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domainsift.operators.ranking import add_rank
+from domainsift.session import materialize
 
 PAD, UNK = "<pad>", "<unk>"
 RESERVED = {PAD: 0, UNK: 1}
@@ -132,6 +133,43 @@ _WORDS = rf"(?U)[{_PUNCTUATION}]|[^\s{_PUNCTUATION}]+"
 REMEMBERED_WORDS = 200_000
 
 
+# Special tokens of a subword vocabulary, by id.
+SUBWORD_SPECIALS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")
+
+
+def record_words(text: Column) -> Column:
+    """Lower-cased words of a serialised record, marks left out."""
+    return F.regexp_extract_all(F.lower(F.regexp_replace(text, _MARKS, " ")), F.lit(_WORDS), 0)
+
+
+def subword_vocabulary(texts: DataFrame, text: str, size: int = 30_522) -> DataFrame:
+    """``token, token_id`` of a WordPiece vocabulary: special tokens, characters, then words by frequency.
+
+    Every character is a piece, alone and after ``##`` as it occurs, so any word of ``texts`` can be cut into
+    pieces. Words fill the rest of ``size``. It is only exceeded if the characters and the words that make up
+    0.1% or more of all occurrences need it.
+    """
+    words = materialize(
+        texts.select(F.explode(record_words(F.col(text))).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n")),
+        "record_words",
+    )
+    later = F.array_distinct(code_points(F.expr("substring(token, 2)")))
+    begins = F.array(F.substring("token", 1, 1))
+    characters = words.select(F.explode(F.concat(begins, F.transform(later, lambda c: F.concat(F.lit("##"), c)))).alias("token"))
+    characters = materialize(characters.distinct(), "record_characters")
+    total = words.agg(F.sum("n")).first()[0] or 0
+    longer = words.filter(F.length("token") > 1)
+    needed = longer.filter(F.col("n") * 1000 >= total).count()
+    room = max(size - len(SUBWORD_SPECIALS) - characters.count(), needed)
+    chosen = longer.orderBy(F.col("n").desc(), "token").limit(room)
+    pieces = characters.select("token", F.lit(None).cast("long").alias("n")).unionByName(chosen)
+    # One window over the finished vocabulary, whose size does not grow with the texts.
+    place = F.row_number().over(Window.orderBy(F.col("n").desc_nulls_first(), "token"))
+    numbered = pieces.select("token", (place + len(SUBWORD_SPECIALS) - 1).cast("int").alias("token_id"))
+    specials = [(token, i) for i, token in enumerate(SUBWORD_SPECIALS)]
+    return texts.sparkSession.createDataFrame(specials, "token string, token_id int").unionByName(numbered)
+
+
 def subword_length(text: Column, pieces: Collection[str]) -> Column:
     """Number of subword tokens of serialised records, the two that a model adds included.
 
@@ -165,8 +203,7 @@ def subword_length(text: Column, pieces: Collection[str]) -> Column:
                 sums.append(sum(known[w] for w in words or ()))
             yield pa.array(sums, pa.int64())
 
-    words = F.regexp_extract_all(F.lower(F.regexp_replace(text, _MARKS, " ")), F.lit(_WORDS), 0)
-    return total(words) + F.regexp_count(text, F.lit(_MARKS)) + 2
+    return total(record_words(text)) + F.regexp_count(text, F.lit(_MARKS)) + 2
 
 
 def length_histogram(df: DataFrame, by: Sequence[str], text: str) -> DataFrame:

@@ -5,18 +5,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from domainsift.operators.tokens import subword_length
+from domainsift.operators.tokens import SUBWORD_SPECIALS, subword_length, subword_vocabulary
 from domainsift.plans import records, text_lengths
 
 
+def _words(text: str) -> list[str]:
+    apart = [f" {c} " if unicodedata.category(c)[0] == "P" or c in "$+<=>^`|~" else c for c in text.lower()]
+    return "".join(apart).split()
+
+
 def _length(text: str, pieces: set[str]) -> int:
     total = 2
     for part in re.split(r"(\[CLS\]|\[SEP\])", text):
         if part in ("[CLS]", "[SEP]"):
             total += 1
             continue
-        apart = [f" {c} " if unicodedata.category(c)[0] == "P" or c in "$+<=>^`|~" else c for c in part.lower()]
-        for word in "".join(apart).split():
+        for word in _words(part):
             cut, rest = 0, word
             while rest:
                 fits = [n for n in range(1, len(rest) + 1) if ("##" if cut else "") + rest[:n] in pieces]
@@ -46,3 +50,21 @@ def test_report_matches_lengths_counted_one_by_one(spark, sf, modality, task, jo
     assert (got.rows, got.over_limit) == (len(lengths), (lengths > got.max_length).sum())
     want = [lengths.mean(), *np.percentile(lengths, [50, 75, 90, 95, 99, 100])]
     assert [got.mean, got.p50, got.p75, got.p90, got.p95, got.p99, got.p100] == pytest.approx(want)
+
+
+def test_small_vocabulary_keeps_characters_and_the_most_frequent_words(spark):
+    rows = spark.createDataFrame([("[CLS] aba aba cb [SEP]",), ("Cb. aba",), (None,), ("",)], "text string")
+    found = {r.token: r.token_id for r in subword_vocabulary(rows, "text", size=5).collect()}
+    # Both words are over 0.1% of all, so the vocabulary outgrows its size.
+    assert list(found) == [*SUBWORD_SPECIALS, "##a", "##b", ".", "a", "c", "aba", "cb"]
+    assert sorted(found.values()) == list(range(12))
+
+
+def test_vocabulary_of_all_records(spark, sf):
+    found = text_lengths.subword_vocabulary(spark, sf).collect()
+    tokens = {r.token for r in found}
+    assert sorted(r.token_id for r in found) == list(range(len(tokens)))
+    texts = [re.sub(r"\[(CLS|SEP)\]", " ", r.text) for r in records.render_dns_text(spark, sf).collect()]
+    words = {w for text in texts for w in _words(text)}
+    assert {w[0] for w in words} | {f"##{c}" for w in words for c in w[1:]} <= tokens
+    assert len(found) >= 30_522 or words <= tokens
