@@ -164,6 +164,15 @@ def test_trusted_words_raise_the_ratio():
     assert ratios[0] > 0 > ratios[1]
 
 
+def test_junk_is_dropped_from_a_small_corpus(spark, sf):
+    docs, labels = (spark.read.parquet(f"{sf}/{t}.parquet") for t in ("documents", "labels"))
+    unseen = labels.filter("quality = 1 and toxic = 0 and doc_id % 2 = 1")
+    judged = quality_rules.quality_rules(docs, labels.join(unseen, "doc_id", "left_anti")).filter("not base_failed")
+    junk, sound = (judged.join(part, "doc_id", "left_semi") for part in (labels.filter("quality = 0"), unseen))
+    assert junk.filter("not kept").count() >= 0.9 * junk.count() > 0
+    assert sound.filter("kept").count() >= 0.95 * sound.count() > 0
+
+
 def test_token_totals_follow_changes_once(spark, tmp_path):
     def counted(*rows):
         return spark.createDataFrame(list(rows), "doc_id long, source string, lang string, tokenizer string, tokens long")
