@@ -133,7 +133,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = M
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, __part short, item_id {item_type}, tiled_words int, item_words int"
+    schema = f"doc_id {id_type}, __part long, item_id {item_type}, tiled_words int, item_words int"
     spark, texts = docs.sparkSession, with_part(docs).select("doc_id", "__part", "text")
 
     def scan(ids: list, items: list[str]) -> DataFrame:

@@ -52,7 +52,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TO
                     "length": np.array([len(x) // 4 for x in ids], np.int64), "ids": pa.array(ids, pa.binary()),
                 }
 
-    schema = f"doc_id {id_type}, __part short, piece int, start long, length long, ids binary"
+    schema = f"doc_id {id_type}, __part long, piece int, start long, length long, ids binary"
     return map_batches(with_part(docs).select("doc_id", "__part", "text"), encode, schema, streams=True)
 
 

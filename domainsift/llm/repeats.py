@@ -79,7 +79,7 @@ def corpus_runs(docs: DataFrame, items: Items, window: int, gram: int) -> DataFr
 
     return map_batches(
         docs.select("doc_id", "__part", "text"), find,
-        f"anchor long, content long, doc_id {id_type}, __part short, start int, windows int",
+        f"anchor long, content long, doc_id {id_type}, __part long, start int, windows int",
     )
 
 
@@ -153,7 +153,7 @@ def single_windows(docs: DataFrame, runs: DataFrame, items: Items, window: int)
 
     return map_batches(
         located(docs, runs.select("doc_id", "__part", "start", "windows", "copies")), read,
-        f"a long, b long, doc_id {id_type}, __part short, start int, copies long",
+        f"a long, b long, doc_id {id_type}, __part long, start int, copies long",
     )
 
 

@@ -70,7 +70,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
             }
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs.select("doc_id", "__part", "text"), find, f"doc_id {id_type}, __part short, fingerprint long")
+    return map_batches(docs.select("doc_id", "__part", "text"), find, f"doc_id {id_type}, __part long, fingerprint long")
 
 
 def _segment_counts(x: np.ndarray) -> np.ndarray:

@@ -105,7 +105,7 @@ def _stretches(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
 
     return map_batches(
         located(docs, runs.select("doc_id", "__part", "start", "windows", "anchor")), read,
-        f"anchor long, doc_id {id_type}, __part short, start int, bytes binary",
+        f"anchor long, doc_id {id_type}, __part long, start int, bytes binary",
     )
 
 

@@ -19,7 +19,7 @@ ROW_KEY = ("doc_id", "__part")
 
 def with_part(docs: DataFrame) -> DataFrame:
     """Add ``__part``, so that (doc_id, __part) identifies a text even if ids repeat or are null."""
-    return docs.withColumn("__part", F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("short"))
+    return docs.withColumn("__part", F.xxhash64("text"))
 
 
 def same_row(a: DataFrame, b: DataFrame) -> Column:

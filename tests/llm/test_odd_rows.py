@@ -68,6 +68,19 @@ def test_decontamination_of_odd_rows(spark):
     assert decontaminate.drop_contaminated(docs, benchmark(spark, [])).count() == len(ROWS)
 
 
+def test_thousands_of_texts_without_an_id_stay_apart(spark):
+    # Made-up texts: every other one ends in a passage that the others don't have.
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) + (" shared" * 60 if i % 2 else "") for i in range(6_000)]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string").repartition(8)
+    short = docs.withColumn("text", F.substring_index("text", " ", 4))
+    assert simhash.drop_near_duplicates(short).count() == len(texts)
+    docs = docs.withColumn("__clean", ~F.col("text").endswith("shared"))
+    for remove in (passages.remove_repeated_passages, suffixes.remove_earlier_strings):
+        found = remove(docs).groupBy("__clean").agg(F.count_if(F.col("n_removed") > 0).alias("cut")).collect()
+        cut = {r["__clean"]: r["cut"] for r in found}
+        assert cut[True] == 0 < cut[False]
+
+
 def test_pipeline_stages_chain_on_odd_rows(spark, tmp_path):
     benchmark(spark).write.parquet(f"{tmp_path}/benchmark.parquet")
     for name, rows in (("odd", ROWS), ("none", [])):
