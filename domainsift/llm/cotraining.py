@@ -1,6 +1,7 @@
 """A document quality classifier trained on two views that teach each other.
 
-One model sees only the text's characters, the other only page metadata: source, language, length
+A document is good if it is labelled so and not toxic. One model sees only the text's characters and the
+words that tell good from bad documents, such as insults, the other only page metadata: source, language, length
 and layout. Labelled documents are few, so in each round either model names the unlabelled documents that it is
 surest of, and the other learns from them. In the end both views are calibrated together on labelled
 documents that neither was fitted on, and score the whole corpus.
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domainsift.llm.tables import map_batches
-from domainsift.llm.textarrays import BYTE_CODES, IS_SPACE, RollingHash, text_slices
+from domainsift.llm.textarrays import BYTE_CODES, IS_SPACE, RollingHash, signed, text_slices, word_codes, word_spans
 from domainsift.session import materialize
 
 #: Labelled and unlabelled documents used for fitting, at most about this many of each.
@@ -31,6 +32,9 @@ SHARE_PER_ROUND, SURE = 0.1, 0.95
 CONTENT_BUCKETS, NAME_BUCKETS = 512, 32
 GRAM_BYTES = 3
 
+# Words that the content view looks for one by one, and the labelled documents that must hold each.
+TELLING_WORDS, MIN_DOCUMENTS = 256, 5
+
 _UPPER = np.zeros(256, bool)
 _UPPER[65:91] = True
 _PUNCTUATION = np.array([33 <= i < 127 and not chr(i).isalnum() for i in range(256)])
@@ -43,7 +47,32 @@ def _names(column: pa.Array) -> np.ndarray:
     return np.array([known[v] for v in values], np.int64)
 
 
-def _views(batch: pa.RecordBatch):
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and its text."""
+    starts, ends, first = word_spans(data, offsets)
+    return signed(word_codes(data, starts, ends)), np.repeat(np.arange(len(first) - 1), np.diff(first))
+
+
+def telling_words(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words whose documents differ most in ``label`` (1 good, 0 bad) from all others."""
+
+    def read(batch: pa.RecordBatch):
+        labels = batch.column("label").to_numpy()
+        for row, data, offsets in text_slices(batch.column("text")):
+            words, text = _words(data, offsets)
+            order = np.lexsort((words, text))
+            words, text = words[order], text[order]
+            new = np.append(True, (np.diff(words) != 0) | (np.diff(text) != 0))[: len(words)]
+            yield {"word": words[new], "label": labels[text[new] + row]}
+
+    found = map_batches(docs.select("text", "label"), read, "word long, label double")
+    counts = found.groupBy("word").agg(F.count("label").alias("n"), F.avg("label").alias("good"))
+    usual = docs.agg(F.avg("label")).first()[0]
+    counts = counts.filter(F.col("n") >= MIN_DOCUMENTS).orderBy(F.desc(F.col("n") * (F.col("good") - F.lit(usual)) ** 2), "word")
+    return np.sort(np.array([r["word"] for r in counts.limit(TELLING_WORDS).collect()], np.int64))
+
+
+def _views(batch: pa.RecordBatch, telling: np.ndarray):
     """Feature rows of both views for each slice of a batch: (first row, content, metadata)."""
     source, lang = _names(batch.column("source")), _names(batch.column("lang"))
     for row, data, offsets in text_slices(batch.column("text")):
@@ -53,6 +82,13 @@ def _views(batch: pa.RecordBatch):
         inside = np.flatnonzero(np.arange(GRAM_BYTES, GRAM_BYTES + len(grams)) <= offsets[text + 1])
         content = np.bincount(text[inside] * CONTENT_BUCKETS + grams[inside], minlength=n * CONTENT_BUCKETS)
         content = np.sqrt(content.reshape(n, -1) / np.maximum(1, size - GRAM_BYTES + 1)[:, None])
+        words, text = _words(data, offsets)
+        held = np.zeros((n, len(telling)))
+        if len(telling):
+            at = np.minimum(np.searchsorted(telling, words), len(telling) - 1)
+            known = telling[at] == words
+            held[text[known], at[known]] = 1
+        content = np.hstack([content, held])
 
         def share(flags: np.ndarray, offsets=offsets, size=size) -> np.ndarray:
             return np.diff(np.append(0, np.cumsum(flags))[offsets]) / np.maximum(1, size)
@@ -65,11 +101,11 @@ def _views(batch: pa.RecordBatch):
         yield row, content, metadata
 
 
-def _pool(docs: DataFrame) -> DataFrame:
+def _pool(docs: DataFrame, telling: np.ndarray) -> DataFrame:
     """Both views as vectors, for the bounded set of documents that models are fitted on."""
 
     def read(batch: pa.RecordBatch):
-        for row, content, metadata in _views(batch):
+        for row, content, metadata in _views(batch, telling):
             n = len(content)
             yield {
                 "label": batch.column("label").slice(row, n), "fold": batch.column("fold").slice(row, n),
@@ -86,11 +122,12 @@ def _lists(values: np.ndarray) -> pa.Array:
 
 @dataclass
 class QualityModel:
-    """Linear weights (with the constant last) of both views, and of their combination."""
+    """Linear weights (with the constant last) of both views, and of their combination; and the telling words."""
 
     content: np.ndarray
     metadata: np.ndarray
     combined: np.ndarray
+    telling: np.ndarray
 
 
 def _fit(rows: DataFrame, view: str, label: str = "label"):
@@ -110,17 +147,20 @@ def _sampled(rows: int, size: int) -> Column:
 def train_quality_model(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
     """Fit both views on bounded samples; None if the labels don't hold both classes.
 
-    ``labels`` has doc_id and ``quality`` (1 good, 0 bad). Documents labelled both ways are left out.
+    ``labels`` has doc_id, ``quality`` (1 good, 0 bad) and ``toxic`` (1 toxic, 0 not). Toxic documents are bad
+    ones, whatever their quality. Documents labelled both ways are left out.
     """
-    labels = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(
-        F.min("quality").alias("low"), F.max("quality").alias("high")
-    ).filter("low = high").select("doc_id", F.col("low").cast("double").alias("label"))
+    labels = labels.withColumn("good", F.expr("quality = 1 and toxic = 0")).filter("doc_id is not null and good is not null")
+    labels = labels.groupBy("doc_id").agg(F.min("good").alias("low"), F.max("good").alias("high"))
+    labels = labels.filter("low = high").select("doc_id", F.col("low").cast("double").alias("label"))
     known = labels.filter(_sampled(LABELLED_ROWS, labels.count()))
     docs = docs.select("doc_id", "source", "lang", "text")
     spare = F.col("label").isNotNull() | _sampled(UNLABELLED_ROWS, docs.count())
     fold = F.pmod(F.xxhash64(F.lit("fold"), F.col("doc_id").cast("string")), F.lit(4)).cast("int")
     chosen = docs.join(F.broadcast(known), "doc_id", "left").filter(spare).withColumn("fold", F.coalesce(fold, F.lit(0)))
-    pool = materialize(_pool(chosen.select("source", "lang", "text", "label", "fold")), "quality_pool")
+    chosen = materialize(chosen.select("source", "lang", "text", "label", "fold"), "quality_sample")
+    telling = telling_words(chosen.filter("label is not null and fold > 0"))
+    pool = materialize(_pool(chosen, telling), "quality_pool")
     fitted, held = pool.filter("label is not null and fold > 0"), pool.filter("label is not null and fold = 0")
     if min(rows.select("label").distinct().count() for rows in (fitted, held)) < 2:
         return None
@@ -147,7 +187,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS
         ).transform(margins)
     both = F.array(*[F.element_at(vector_to_array(f"{view}_raw"), 2) for view in views])
     combined = _fit(margins.select("label", array_to_vector(both).alias("margins")), "margins")
-    return QualityModel(*(_weights(models[v]) for v in views), _weights(combined))
+    return QualityModel(*(_weights(models[v]) for v in views), _weights(combined), telling)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
@@ -164,7 +204,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
         return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
 
     def score(batch: pa.RecordBatch):
-        for row, content, metadata in _views(batch):
+        for row, content, metadata in _views(batch, np.zeros(0, np.int64) if model is None else model.telling):
             if model is None:
                 margins = [np.zeros(len(content))] * 3
             else:

@@ -8,9 +8,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from domainsift.llm import decontaminate, language, packing, passages, quality_rules, sharding, simhash, suffixes
+from domainsift.llm import cotraining, decontaminate, language, packing, passages, quality_rules, sharding, simhash, suffixes
 from domainsift.llm.components import components
 from domainsift.llm.queries import tokenizer_path
 from domainsift.llm.token_totals import TokenTotals, signed_changes
@@ -173,6 +174,15 @@ def test_junk_is_dropped_from_a_small_corpus(spark, sf):
     assert sound.filter("kept").count() >= 0.95 * sound.count() > 0
 
 
+def test_unseen_toxic_documents_are_not_good(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    unseen = "crc32(string(doc_id)) % 3 = 0"
+    model = cotraining.train_quality_model(docs, labels.filter(f"not ({unseen})"))
+    found = cotraining.score_quality(docs.filter(unseen), model).join(labels.filter("quality = 1"), "doc_id")
+    kept = {r["toxic"]: r["share"] for r in found.groupBy("toxic").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] < 0.4 and kept[0] > 0.98
+
+
 def test_token_totals_follow_changes_once(spark, tmp_path):
     def counted(*rows):
         return spark.createDataFrame(list(rows), "doc_id long, source string, lang string, tokenizer string, tokens long")
