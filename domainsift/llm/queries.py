@@ -11,12 +11,14 @@ from domainsift.llm.cotraining import score_quality, train_quality_model
 from domainsift.llm.decontaminate import benchmark_matches
 from domainsift.llm.language import identify_language, train_language_model
 from domainsift.llm.packing import pack_pieces, token_pieces
+from domainsift.llm.page_text import extract_text
 from domainsift.llm.passages import remove_repeated_passages
 from domainsift.llm.quality_rules import quality_rules
 from domainsift.llm.sharding import assign_shards
 from domainsift.llm.simhash import near_duplicates
 from domainsift.llm.suffixes import remove_earlier_strings
 from domainsift.llm.token_totals import TokenTotals, count_tokens, signed_changes
+from domainsift.llm.vector_codes import compress_vectors
 from domainsift.session import materialize, new_output_path
 from domainsift.tables import read_table
 
@@ -100,3 +102,13 @@ def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     toxic = labels.filter("toxic = 1").select("doc_id").distinct()
     totals.commit("withdraw-toxic", signed_changes(counts.join(toxic, "doc_id", "left_semi"), None))
     return loaded.withColumn("state", F.lit("loaded")).unionByName(totals.totals().withColumn("state", F.lit("toxic withdrawn")))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without what its site repeats around it."""
+    return extract_text(read_table(spark, data_dir, "pages"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight small numbers, with the error that this makes for it and for its label."""
+    return compress_vectors(read_table(spark, data_dir, "embeddings"))
