@@ -8,7 +8,7 @@ Units are Unicode code points (``char``) or overlapping code-point n-grams
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -129,10 +129,6 @@ def _ids_by_join(
 _MARKS = r"\[(CLS|SEP)\]"
 _PUNCTUATION = r"\p{P}$+<=>^`|~"
 _WORDS = rf"(?U)[{_PUNCTUATION}]|[^\s{_PUNCTUATION}]+"
-# Words whose piece counts a task remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
-
-
 # Special tokens of a subword vocabulary, by id.
 SUBWORD_SPECIALS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")
 
@@ -142,6 +138,12 @@ def record_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.regexp_replace(text, _MARKS, " ")), F.lit(_WORDS), 0)
 
 
+def record_tokens(text: Column) -> Column:
+    """Lower-cased words of a serialised record in order, with its marks as they stand."""
+    found = F.regexp_extract_all(text, F.lit(rf"{_MARKS}|{_WORDS}"), 0)
+    return F.transform(found, lambda w: F.when(w.isin("[CLS]", "[SEP]"), w).otherwise(F.lower(w)))
+
+
 def subword_vocabulary(texts: DataFrame, text: str, size: int = 30_522) -> DataFrame:
     """``token, token_id`` of a WordPiece vocabulary: special tokens, characters, then words by frequency.
 
@@ -170,42 +172,6 @@ def subword_vocabulary(texts: DataFrame, text: str, size: int = 30_522) -> DataF
     return texts.sparkSession.createDataFrame(specials, "token string, token_id int").unionByName(numbered)
 
 
-def subword_length(text: Column, pieces: Collection[str]) -> Column:
-    """Number of subword tokens of serialised records, the two that a model adds included.
-
-    ``pieces`` is a WordPiece vocabulary, in which ``##`` begins the pieces that continue a word. Words are
-    lower-cased and cut from the left into the longest listed pieces; a word that can't be cut is one token.
-    """
-    listed = frozenset(pieces)
-    longest = max(map(len, listed), default=0)
-
-    def count(word: str) -> int:
-        found, start, mark = 0, 0, ""
-        while start < len(word):
-            ends = range(min(len(word), start + longest), start, -1)
-            end = next((e for e in ends if mark + word[start:e] in listed), None)
-            if end is None:
-                return 1
-            found, start, mark = found + 1, end, "##"
-        return found
-
-    @F.arrow_udf("long")
-    def total(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, int] = {}
-        for batch in batches:
-            sums = []
-            for words in batch.to_pylist():
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                for word in words or ():
-                    if word not in known:
-                        known[word] = count(word)
-                sums.append(sum(known[w] for w in words or ()))
-            yield pa.array(sums, pa.int64())
-
-    return total(record_words(text)) + F.regexp_count(text, F.lit(_MARKS)) + 2
-
-
 def length_histogram(df: DataFrame, by: Sequence[str], text: str) -> DataFrame:
     """``by..., length, count``: code-point lengths of non-null text (map-side combined)."""
     return (

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from domainsift.plans.training import fit_name_model
 from domainsift.session import new_output_path
 from domainsift.streaming import jobs
-from domainsift.tables import read_table
+from domainsift.tables import read_table, table_path
+
+
+# Files of a table that a micro-batch takes in.
+FILES_PER_BATCH = 64
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    schema = read_table(spark, data_dir, table).schema
-    return jobs.file_stream(spark, data_dir, f"{table}.parquet", schema)
+    return jobs.file_stream(spark, table_path(data_dir, table), read_table(spark, data_dir, table).schema, FILES_PER_BATCH)
 
 
 def _ingest(spark: SparkSession, data_dir: str, root: str, state_dir: str | None) -> DataFrame:

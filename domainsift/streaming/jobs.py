@@ -23,14 +23,13 @@ from domainsift.operators.model import score
 from domainsift.sources.records import dns_typed, dns_typed_view, parse_docs, quarantine, rdap_typed, rdap_typed_view
 
 
-def file_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` matching ``file_glob`` as a stream, ``max_files`` per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+def file_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
+    """A table as a stream, ``max_files`` of its Parquet files per micro-batch.
+
+    ``path`` is a folder to which files are added, at any depth, or a single file.
+    """
+    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": max_files}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def _batch_path(root: str, batch_id: int) -> str:

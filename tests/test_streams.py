@@ -1,6 +1,10 @@
 import os
+import shutil
 
-from domainsift.plans import records, streams
+import pytest
+from pyspark.sql import functions as F
+
+from domainsift.plans import records, streams, training
 from domainsift.streaming import jobs
 
 
@@ -9,22 +13,51 @@ def test_stream_ingest_equals_batch(spark, sf):
     assert sorted(streams.stream_ingest_dns_docs(spark, sf).collect()) == sorted(records.ingest_dns_docs(spark, sf).collect())
 
 
-def test_daily_counts_survive_restart(spark, sf, tmp_path):
-    feeds = spark.read.parquet(f"{sf}/feed_entries.parquet")
-    landing = str(tmp_path / "landing")
-    feeds.filter("line_no % 2 = 0").coalesce(1).write.parquet(os.path.join(landing, "part_a"))
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    jobs.daily_count_stream(jobs.file_stream(spark, landing, "*.parquet", feeds.schema).select("*"), out, ckpt)
-    feeds.filter("line_no % 2 = 1").coalesce(1).write.parquet(os.path.join(landing, "part_b"))
-    stream = spark.readStream.schema(feeds.schema).option("recursiveFileLookup", "true").parquet(landing)
-    jobs.daily_count_stream(stream, out, ckpt)
-    got = {(r.feed, r.day): (r.lines, r.names) for r in jobs.daily_counts(spark, out).collect()}
-    exact = feeds.filter("listed_at is not null").selectExpr("feed", "to_date(listed_at) as day", "domain_name")
-    want = {(r.feed, r.day): (r.l, r.n) for r in exact.groupBy("feed", "day").agg(
-        {"*": "count", "domain_name": "count"}).withColumnsRenamed({"count(1)": "l", "count(domain_name)": "x"}).join(
-        exact.filter("domain_name is not null").distinct().groupBy("feed", "day").count().withColumnRenamed("count", "n"),
-        ["feed", "day"], "left").fillna(0, ["n"]).collect()}
-    assert got == want
+@pytest.fixture(scope="module")
+def folder_tables(spark, sf, tmp_path_factory):
+    """Two data folders whose tables are folders of several files; the first holds only some of the files of the second."""
+    whole, part = (str(tmp_path_factory.mktemp(n)) for n in ("whole", "part"))
+    for name in ("feed_entries", "rdap_docs", "dns_docs", "run_logs"):
+        spark.read.parquet(f"{sf}/{name}.parquet").repartition(5).write.parquet(f"{whole}/{name}.parquet")
+        files = sorted(f for f in os.listdir(f"{whole}/{name}.parquet") if f.endswith(".parquet"))
+        os.mkdir(f"{part}/{name}.parquet")
+        for f in files[:2]:
+            shutil.copy(f"{whole}/{name}.parquet/{f}", f"{part}/{name}.parquet/{f}")
+    return part, whole
+
+
+STREAMS = {
+    "stream_ingest_rdap_docs": records.ingest_rdap_docs, "stream_ingest_dns_docs": records.ingest_dns_docs,
+    "stream_feed_daily_counts": None, "stream_run_log_monitor": None, "stream_score_feed_entries": None,
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_resume_on_tables_of_many_files(spark, sf, folder_tables, tmp_path, name):
+    part, whole = folder_tables
+    stream, options = getattr(streams, name), {}
+    if name == "stream_score_feed_entries":
+        options["model_path"] = str(tmp_path / "model")
+        training.fit_name_model(spark, spark.read.parquet(f"{sf}/feed_entries.parquet")).write().save(options["model_path"])
+    # The table is a link, so more files can arrive at the same place after a stop.
+    data, state = tmp_path / "data", str(tmp_path / "state")
+    shutil.copytree(part, data)
+    stream(spark, str(data), state_dir=state, **options).count()
+    shutil.copytree(whole, data, dirs_exist_ok=True, ignore=lambda d, fs: [f for f in fs if os.path.exists(os.path.join(str(data), os.path.relpath(d, whole), f)) and f.endswith(".parquet") and os.path.isfile(os.path.join(d, f))])
+    found = sorted(map(repr, stream(spark, str(data), state_dir=state, **options).collect()))
+    batch = STREAMS[name] or (lambda spark, folder: stream(spark, folder, state_dir=str(tmp_path / "once"), **options))
+    assert found == sorted(map(repr, batch(spark, sf).collect()))
+    if name == "stream_feed_daily_counts":
+        exact = spark.read.parquet(f"{sf}/feed_entries.parquet").filter("listed_at is not null")
+        exact = exact.groupBy("feed", F.to_date("listed_at").alias("day")).agg(F.count("*").alias("lines"), F.count_distinct("domain_name").alias("names"))
+        assert found == sorted(map(repr, exact.collect()))
+    if name == "stream_score_feed_entries":
+        feeds = spark.read.parquet(f"{sf}/feed_entries.parquet").filter("domain_name is not null")
+        scored = stream(spark, str(data), state_dir=state, **options)
+        assert scored.count() == scored.select("line_no").distinct().count() == feeds.count()
+        judged = scored.join(feeds.filter("feed in ('dga', 'benign_a', 'benign_b')"), "line_no")
+        right, bad = judged.selectExpr("avg(int(prediction = int(feed = 'dga')))", "avg(int(feed = 'dga'))").first()
+        assert right > max(bad, 1 - bad)
 
 
 def test_monitor_state_matches_rule():

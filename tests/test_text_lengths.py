@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from domainsift.operators.tokens import SUBWORD_SPECIALS, subword_length, subword_vocabulary
+from domainsift.operators.subwords import subword_length
+from domainsift.operators.tokens import SUBWORD_SPECIALS, subword_vocabulary
 from domainsift.plans import records, text_lengths
 
 
