@@ -147,7 +147,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 if known is None or len(known) > _Scores.LIMIT:
                     known = _Scores(sent.value)
                 found = _WORD.findall(text.as_py().lower()) if text.is_valid and languages else []
-                if found:
+                # Fractions and raised digits pass for words, but are no letters.
+                if any(c.isalpha() for word in found for c in word):
                     mean = known.mean(found)
                     best = int(mean.argmax())
                     names.append(languages[best])

@@ -33,6 +33,10 @@ def single_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return BYTE_CODES[data], offsets
 
 
+#: Picks runs by their fields.
+Wanted = Callable[[dict[str, np.ndarray]], np.ndarray]
+
+
 @dataclass
 class Runs:
     """Runs of windows, one array item each. ``text`` and ``start`` locate the first window."""
@@ -122,10 +126,14 @@ class LocatedRuns:
         flat = lists.flatten()
         self._fields = {f.name: flat.field(i).to_numpy(zero_copy_only=False) for i, f in enumerate(flat.type)}
 
-    def of_rows(self, first: int, end: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """The row of each run, and the runs' fields."""
+    def of_rows(self, first: int, end: int, wanted: Wanted | None = None) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The row of each run, and the runs' fields; of the ``wanted`` runs only, if given."""
         held = slice(self._first[first], self._first[end])
-        return np.repeat(np.arange(first, end), self.counts[first:end]), {k: v[held] for k, v in self._fields.items()}
+        owner, fields = np.repeat(np.arange(first, end), self.counts[first:end]), {k: v[held] for k, v in self._fields.items()}
+        if wanted is None:
+            return owner, fields
+        keep = wanted(fields)
+        return owner[keep], {k: v[keep] for k, v in fields.items()}
 
 
 def single_windows(docs: DataFrame, runs: DataFrame, items: Items, window: int) -> DataFrame:
@@ -133,13 +141,18 @@ def single_windows(docs: DataFrame, runs: DataFrame, items: Items, window: int)
 
     ``runs`` has ``doc_id``, ``__part``, ``start``, ``windows`` and ``copies``.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return located_windows(located(docs, runs.select("doc_id", "__part", "start", "windows", "copies")), items, window)
+
+
+def located_windows(held: DataFrame, items: Items, window: int, wanted: Wanted | None = None) -> DataFrame:
+    """:func:`single_windows` for texts that :func:`located` has joined to their runs."""
+    id_type = held.schema["doc_id"].dataType.simpleString()
 
     def read(batch: pa.RecordBatch):
         located_runs = LocatedRuns(batch.column("runs"))
         for row, data, offsets in text_slices(batch.column("text")):
             codes, first = items(data, offsets)
-            owner, runs = located_runs.of_rows(row, row + len(offsets) - 1)
+            owner, runs = located_runs.of_rows(row, row + len(offsets) - 1, wanted)
             windows = runs["windows"].astype(np.int64)
             each = np.repeat(np.arange(len(windows)), windows)
             start = runs["start"][each] + np.arange(len(each)) - np.repeat(np.cumsum(windows) - windows, windows)
@@ -151,10 +164,7 @@ def single_windows(docs: DataFrame, runs: DataFrame, items: Items, window: int)
                 "start": start.astype(np.int32), "copies": runs["copies"][each],
             }
 
-    return map_batches(
-        located(docs, runs.select("doc_id", "__part", "start", "windows", "copies")), read,
-        f"a long, b long, doc_id {id_type}, __part long, start int, copies long",
-    )
+    return map_batches(held, read, f"a long, b long, doc_id {id_type}, __part long, start int, copies long")
 
 
 def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

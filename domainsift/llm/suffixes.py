@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from domainsift.llm.repeats import (
-    LocatedRuns, corpus_runs, covered, located, repeated_anchors, run_contents, single_bytes, single_windows,
+    LocatedRuns, corpus_runs, covered, located, located_windows, repeated_anchors, run_contents, single_bytes,
 )
 from domainsift.llm.tables import attach, map_batches, whole_groups, with_part
 from domainsift.llm.textarrays import text_slices
@@ -86,14 +86,14 @@ def earliest_owner(data: np.ndarray, suffixes: np.ndarray, owner: np.ndarray, le
     return best
 
 
-def _stretches(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The source bytes of the given runs."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+def _stretches(held: DataFrame, length: int, most: int) -> DataFrame:
+    """The source bytes of the runs in ``held`` whose anchor has at most ``most`` stretches."""
+    id_type = held.schema["doc_id"].dataType.simpleString()
 
     def read(batch: pa.RecordBatch):
         located_runs = LocatedRuns(batch.column("runs"))
         for row, data, offsets in text_slices(batch.column("text")):
-            owner, runs = located_runs.of_rows(row, row + len(offsets) - 1)
+            owner, runs = located_runs.of_rows(row, row + len(offsets) - 1, lambda runs: runs["contexts"] <= most)
             start = runs["start"] + offsets[owner - row]
             end = start + runs["windows"] + length - 1
             take, whole = pa.array(owner), data.tobytes()
@@ -103,10 +103,7 @@ def _stretches(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                 "bytes": pa.array([whole[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)], pa.binary()),
             }
 
-    return map_batches(
-        located(docs, runs.select("doc_id", "__part", "start", "windows", "anchor")), read,
-        f"anchor long, doc_id {id_type}, __part long, start int, bytes binary",
-    )
+    return map_batches(held, read, f"anchor long, doc_id {id_type}, __part long, start int, bytes binary")
 
 
 def _sorted_buckets(stretches: DataFrame, length: int) -> DataFrame:
@@ -146,10 +143,10 @@ def earlier_strings(docs: DataFrame, length: int = MATCH_BYTES, bucket_stretches
     spans = copies.filter(~place.eqNullSafe(F.col("first"))).select(
         "doc_id", "__part", "start", (F.col("start") + F.col("windows") + length - 1).alias("end")
     )
-    branches = contents.filter("contexts > 1").select("first.*", "anchor", "contexts", "copies")
-    stretches = _stretches(docs, branches.filter(F.col("contexts") <= bucket_stretches), length)
-    common = single_windows(docs, branches.filter(F.col("contexts") > bucket_stretches), single_bytes, length)
-    common = materialize(common, "common_windows")
+    # Texts are shuffled once: both kinds of runs, and the cut in the end, read them from the same exchange.
+    held = located(docs, contents.filter("contexts > 1").select("first.*", "anchor", "contexts", "copies"))
+    stretches = _stretches(held, length, bucket_stretches)
+    common = located_windows(held, single_bytes, length, lambda runs: runs["contexts"] > bucket_stretches)
     place = F.struct("doc_id", "__part", "start")
     firsts = common.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     later = common.join(firsts, ["a", "b"]).filter(~place.eqNullSafe(F.col("first")))

@@ -55,17 +55,24 @@ class WordEncoder:
             new = set().union(*split)
         if len(self._words) > REMEMBERED:
             self._words.clear()
-        parts = {}
+        plain, parts = {}, {}
         for chunk in new:
+            # Most words are ASCII letters, which need no closer look.
+            if chunk.isalpha():
+                plain[chunk] = chunk.lower()
+                continue
             # Letters and the punctuation after them are tokens of their own; special tokens are neither.
             word = chunk.rstrip(_TAIL)
             if b"<|" in chunk or not word or not (word[-1:].isalpha() or word[-2:].decode(errors="ignore")[-1:].isalpha()):
-                parts[chunk] = (chunk,)
+                plain[chunk] = chunk
+            elif len(word) == len(chunk):
+                plain[chunk] = word.lower()
             else:
-                parts[chunk] = (word.lower(), chunk[len(word) :]) if len(word) < len(chunk) else (word.lower(),)
-        unknown = {w for p in parts.values() for w in p}.difference(self._words)
+                parts[chunk] = word.lower(), chunk[len(word) :]
+        unknown = set(plain.values()).union(*zip(*parts.values(), strict=True)).difference(self._words)
         if unknown:
             self._learn(unknown)
-        for chunk, part in parts.items():
-            self._chunks[chunk] = b"".join(map(self._words.__getitem__, part))
+        words = self._words
+        self._chunks.update(zip(plain, map(words.__getitem__, plain.values()), strict=True))
+        self._chunks.update((chunk, words[word] + words[tail]) for chunk, (word, tail) in parts.items())
         return [b"".join(map(self._chunks.__getitem__, s)) for s in split]

@@ -90,3 +90,10 @@ def test_pipeline_stages_chain_on_odd_rows(spark, tmp_path):
             assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
         assert (packed.count() > 0) == (name == "odd")
+
+
+def test_numbers_are_in_no_language(spark):
+    labelled = spark.createDataFrame([(i, "der die das" if i % 2 else "the of and", "de" if i % 2 else "en") for i in range(9)], "doc_id long, text string, lang string")
+    texts = ["½ 12 ²", "12", "²", "the ½"]
+    found = language.identify_language(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), language.train_language_model(labelled))
+    assert [(r.lang_pred, r.score > 0) for r in found.orderBy("doc_id").collect()] == [("und", False)] * 3 + [("en", True)]
