@@ -26,13 +26,20 @@ def text_column(modality: str) -> str:
     return TEXT_COLUMN[modality]
 
 
-def write_dataset(df: DataFrame, path: str, fmt: str = "csv", order_by: str | None = None) -> None:
-    """Write a labelled table; with ``order_by`` the files hold the rows in that order.
+# Rows of a file in a table written by position.
+ROWS_PER_FILE = 250_000
 
-    Ordering uses a range-partitioned sort, so part files follow each other in
-    order without funnelling rows through one task.
+
+def write_dataset(df: DataFrame, path: str, fmt: str = "csv", order_by: str | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write a labelled table; with ``order_by``, a column of positions from 0, the files hold the rows in that order.
+
+    Files are cut at fixed positions, so equal tables give files with equal bytes, on any cluster.
     """
-    out = df.orderBy(order_by).drop(order_by) if order_by else df
+    out = df
+    if order_by:
+        last = df.agg(F.max(order_by)).first()[0] or 0
+        file = F.floor(F.col(order_by) / rows_per_file).cast("int")
+        out = df.repartitionById(last // rows_per_file + 1, file).sortWithinPartitions(order_by).drop(order_by)
     writer = out.write.mode("errorifexists")
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)

@@ -8,7 +8,7 @@ the run's identity: ``run_id`` is only its start time.
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -109,18 +109,80 @@ def rounded_log_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def append_lines(rows: DataFrame, root: str) -> None:
+class _LogFolder:
+    """A folder of log files and the records of the batches that were appended to it, on any shared file system.
+
+    A batch is first written aside as complete new files. A record then names that place: from there on the batch
+    will be appended, whoever finishes it. Each new file replaces its old one by one rename, and a last record closes the batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        conf = spark._jsc.hadoopConfiguration()
+        self.files = self._hadoop.Path(root).getFileSystem(conf)
+        self.root = self.files.makeQualified(self._hadoop.Path(root))
+        self._records = self.path(self.root, "_batches")
+        self.files.mkdirs(self._records)
+        self._context = self._hadoop.FileContext.getFileContext(self.root.toUri(), conf)
+        self._overwrite = spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+        self._overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+
+    def path(self, folder, name: str):
+        return self._hadoop.Path(folder, name)
+
+    def replace(self, source, target) -> None:
+        self.files.mkdirs(target.getParent())
+        self._context.rename(source, target, self._overwrite)
+
+    def _record(self, batch: str, state: str):
+        return self.path(self._records, f"{quote(batch, safe='')}.{state}")
+
+    def is_done(self, batch: str) -> bool:
+        return self.files.exists(self._record(batch, "done"))
+
+    def record(self, batch: str, state: str, text: str = "") -> None:
+        draft = self.path(self._records, f"_{uuid4().hex}")
+        out = self.files.create(draft)
+        out.write(text.encode())
+        out.close()
+        self.replace(draft, self._record(batch, state))
+
+    def pending(self) -> list[tuple[str, str]]:
+        """Batches that were promised but not closed, with the place of their files."""
+        names = [f.getPath().getName() for f in self.files.listStatus(self._records)]
+        found = []
+        for name in names:
+            if name.endswith(".ready") and name.removesuffix("ready") + "done" not in names:
+                held = self.files.open(self.path(self._records, name))
+                found.append((unquote(name.removesuffix(".ready")), bytes(held.readAllBytes()).decode()))
+                held.close()
+        return found
+
+    def finish(self, batch: str, aside: str) -> None:
+        """Put the files of a promised batch in place. Those that are there already are no longer aside."""
+        folder = self.path(self.root, aside)
+        for status in self.files.listStatus(folder):
+            if status.isDirectory():
+                name = unquote(status.getPath().getName().removeprefix("file_path="))
+                for f in self.files.listStatus(status.getPath()):
+                    if f.getPath().getName().startswith("part-"):
+                        self.replace(f.getPath(), self.path(self.root, name))
+        self.record(batch, "done")
+
+
+def append_lines(rows: DataFrame, root: str, batch: str | None = None) -> None:
     """Append epoch rows to one CSV file per ``file_path`` under ``root``, on any shared file system.
 
     Lines follow those the file already holds, in epoch order; the header goes only into a new or
-    empty file. Spark writes the complete new files aside and each then replaces its old one by one
-    rename, so a retried task never appends twice.
+    empty file. A named ``batch`` is appended once: after a crash, the same call or any later one completes it, and
+    repeating a complete one does nothing. One program at a time may append to a folder.
     """
-    spark = rows.sparkSession
-    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
-    files = hadoop.Path(root).getFileSystem(conf)
-    target = files.makeQualified(hadoop.Path(root))
-    files.mkdirs(target)
+    spark, batch = rows.sparkSession, batch or uuid4().hex
+    folder = _LogFolder(spark, root)
+    for unfinished in folder.pending():
+        folder.finish(*unfinished)
+    if folder.is_done(batch):
+        return
     line = F.struct("epoch", F.to_csv(F.struct(*LOG_COLUMNS)).alias("line"))
     new = rows.groupBy("file_path").agg(F.sort_array(F.collect_list(line))["line"].alias("new"))
     held = _log_files(spark).text(root, wholetext=True).select(
@@ -128,23 +190,14 @@ def append_lines(rows: DataFrame, root: str) -> None:
     )
     before = F.when(F.col("held") != "", F.col("held")).otherwise(F.lit(",".join(LOG_COLUMNS)))
     whole = F.concat_ws("\n", before, F.array_join("new", "\n"))
-    aside = hadoop.Path(target, f"_{uuid4().hex}")
-    new.join(held, "file_path", "left").select("file_path", whole.alias("value")).write.partitionBy("file_path").text(
-        aside.toString()
-    )
-    context = hadoop.FileContext.getFileContext(target.toUri(), conf)
-    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    replace[0] = hadoop.Options.Rename.OVERWRITE
-    for folder in files.listStatus(aside):
-        if folder.isDirectory():
-            name = unquote(folder.getPath().getName().removeprefix("file_path="))
-            part = next(f.getPath() for f in files.listStatus(folder.getPath()) if f.getPath().getName().startswith("part-"))
-            path = hadoop.Path(target, name)
-            files.mkdirs(path.getParent())
-            context.rename(part, path, replace)
-    files.delete(aside, True)
-
-
-def append_run_log(rows: DataFrame, root: str) -> None:
+    aside = f"_{uuid4().hex}"
+    written = folder.path(folder.root, aside)
+    new.join(held, "file_path", "left").select("file_path", whole.alias("value")).write.partitionBy("file_path").text(written.toString())
+    folder.record(batch, "ready", aside)
+    folder.finish(batch, aside)
+    folder.files.delete(written, True)
+
+
+def append_run_log(rows: DataFrame, root: str, batch: str | None = None) -> None:
     """Append epoch results to their log files with the logger's rounding (see :func:`append_lines`)."""
-    append_lines(rounded_log_rows(rows), root)
+    append_lines(rounded_log_rows(rows), root, batch)

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from domainsift.operators.sampling import balance_classes, stratified_quotas
 from domainsift.operators.serialize import geo_text
 from domainsift.plans import datasets
+from domainsift.sources.labeled import read_labeled_text, write_dataset
 from tests.oracle import assert_matches
 
 
@@ -46,3 +47,16 @@ def test_geo_training_set_does_not_depend_on_partitioning(spark, sf):
     a = datasets.build_geo_dataset(geo, "phishing").collect()
     b = datasets.build_geo_dataset(geo.repartition(7, "domain_name"), "phishing").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_equal_tables_give_equal_files(spark, tmp_path):
+    rows = [(f"name{i}, \"{i % 7}\"", i % 2, i) for i in range(1000)]
+    table = spark.createDataFrame(rows, "domain_name string, label int, position long")
+    written = []
+    for run, parts in enumerate((3, 11)):
+        folder = tmp_path / str(run)
+        write_dataset(table.repartition(parts), str(folder), order_by="position", rows_per_file=300)
+        written.append([f.read_bytes() for f in sorted(folder.glob("part-*"))])
+    assert written[0] == written[1] and len(written[0]) == 4
+    names = [r.text for r in read_labeled_text(spark, str(tmp_path / "0"), "domain").collect()]
+    assert sorted(names) == sorted(r[0] for r in rows)

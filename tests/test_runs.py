@@ -1,10 +1,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from domainsift.operators import runs
 from domainsift.plans import runs as run_jobs
-from domainsift.sources.runlogs import LOG_COLUMNS, append_run_log, load_run_logs
+from domainsift.sources import runlogs
+from domainsift.sources.runlogs import LOG_COLUMNS, LOG_SCHEMA, append_lines, append_run_log, load_run_logs, read_run_logs
 from tests.oracle import assert_matches
 
 ORACLES = [
@@ -81,7 +83,7 @@ def test_append_writes_header_once(spark, tmp_path):
     assert {(r.file_path, r.modality, r.task, r.model) for r in read} == {
         ("logs/dns/malware_m_20250101_000000.csv", "dns", "malware", "m")}
     assert len(read) == 4
-    assert os.listdir(root) == ["logs"]
+    assert sorted(os.listdir(root)) == ["_batches", "logs"]
 
 
 def test_unreadable_log_value_fails(spark, tmp_path):
@@ -92,3 +94,40 @@ def test_unreadable_log_value_fails(spark, tmp_path):
     (folder / "malware_m_20250101_000000.csv").write_text(",".join(LOG_COLUMNS) + "\n" + line + "\n")
     with pytest.raises(Exception):
         run_jobs.read_log_folder(spark, str(tmp_path)).collect()
+
+
+def test_interrupted_append_is_completed_once(spark, tmp_path, monkeypatch):
+    """A made-up crash between two renames: repeating the call, or the next one, leaves every line once."""
+    root = str(tmp_path)
+    values = (0.5, 0.5, 0.9, 0.9, 0.9, 0.9, "2025-01-01 00:00:00")
+
+    def rows(epoch):
+        names = [f"logs/geo/malware_m{i}_20250101_000000.csv" for i in range(4)]
+        return spark.createDataFrame([(n, "r", epoch, *values) for n in names], "file_path string, " + LOG_SCHEMA)
+
+    def lines():
+        found = read_run_logs(spark, root).groupBy("file_path").agg(F.sort_array(F.collect_list("epoch")).alias("epochs"))
+        return sorted(tuple(r.epochs) for r in found.collect())
+
+    append_lines(rows(1), root, "first")
+    moved, replace = [], runlogs._LogFolder.replace
+
+    def crash(self, source, target):
+        if target.getName().endswith(".csv"):
+            moved.append(target)
+            if len(moved) == 3:
+                raise RuntimeError("lost")
+        replace(self, source, target)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(runlogs._LogFolder, "replace", crash)
+        with pytest.raises(RuntimeError):
+            append_lines(rows(2), root, "second / half")
+    assert lines() == [(1,), (1,), (1, 2), (1, 2)]
+    append_lines(rows(2), root, "second / half")
+    assert lines() == [(1, 2)] * 4
+    for name in ("first", "second / half"):
+        append_lines(rows(9), root, name)
+    assert lines() == [(1, 2)] * 4
+    append_lines(rows(3), root)
+    assert lines() == [(1, 2, 3)] * 4
