@@ -62,7 +62,7 @@ def dns_cells(parsed: DataFrame) -> DataFrame:
         missing = c["vtype"].isNull() | (c["vtype"] == "VOID")
         return F.struct(c["column"].alias("column"), missing.alias("missing"), value.alias("value"))
 
-    cells = F.coalesce(_top_cells("dns"), F.array().cast(CELL_TYPE))
+    cells = F.filter(F.coalesce(_top_cells("dns"), F.array().cast(CELL_TYPE)), lambda c: c["column"] != "domain_name")
     return parsed.withColumn("cells", F.transform(F.concat(F.array(_domain_cell()), cells), finish))
 
 

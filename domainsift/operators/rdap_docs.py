@@ -121,7 +121,8 @@ def flattened_cells(doc: Column) -> Column:
     """``array<struct<column, missing, value>>``: ``domain_name`` and every leaf path under ``rdap``.
 
     Objects are descended to any depth, lists are leaves. A cell is missing when null, a blank string or an
-    empty list; ``value`` is its compact JSON. Paths with a part that starts with ``_id`` are left out.
+    empty list; ``value`` is its compact JSON. Paths with a part that starts with ``_id`` are left out. Members that
+    share a path, such as ``domain_name`` under ``rdap``, are one cell: the first that isn't missing.
     """
 
     def cell(path: str, value) -> dict:
@@ -132,7 +133,11 @@ def flattened_cells(doc: Column) -> Column:
         document = _load(text)
         record = document.get("rdap")
         found = _leaves(record) if isinstance(record, dict) else ()
-        return [cell("domain_name", document.get("domain_name"))] + [cell(p, v) for p, v in found if not _ID_PATH.search(p)]
+        by_path = {"domain_name": cell("domain_name", document.get("domain_name"))}
+        for path, value in found:
+            if not _ID_PATH.search(path) and by_path.get(path, {"missing": True})["missing"]:
+                by_path[path] = cell(path, value)
+        return list(by_path.values())
 
     schema = pa.list_(pa.struct([("column", pa.string()), ("missing", pa.bool_()), ("value", pa.string())]))
 

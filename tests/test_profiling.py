@@ -7,6 +7,8 @@ import math
 import duckdb
 import pytest
 
+from domainsift.operators import profile as prof
+from domainsift.sources.records import parse_docs
 from domainsift.plans import profiling as P
 from tests.oracle import assert_matches
 
@@ -264,3 +266,12 @@ SQL_ORACLES = [
 @pytest.mark.parametrize("job,sql", SQL_ORACLES, ids=[j.__name__ for j, _ in SQL_ORACLES])
 def test_dns_profiles_match_sql(spark, sf, job, sql):
     assert_matches(job(spark, sf), sf, sql)
+
+
+def test_a_second_name_in_a_record_counts_a_line_once(spark):
+    # Made-up exports whose record repeats the name.
+    for kind, cells in (("rdap", prof.rdap_cells), ("dns", prof.dns_cells)):
+        docs = [f'{{"domain_name": "a", "{kind}": {{"domain_name": "b", "url": "u"}}}}', f'{{"domain_name": "c", "{kind}": {{}}}}']
+        parsed = parse_docs(spark.createDataFrame([(i, "benign", d) for i, d in enumerate(docs)], "line_no long, source string, doc string"), kind)
+        found = {r.column: (r.rows, r.missing) for r in prof.missing_profile(cells(parsed), ["benign"]).collect()}
+        assert found == {"domain_name": (2, 0), "url": (2, 1)}
