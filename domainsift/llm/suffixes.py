@@ -143,6 +143,8 @@ def earlier_strings(docs: DataFrame, length: int = MATCH_BYTES, bucket_stretches
     spans = copies.filter(~place.eqNullSafe(F.col("first"))).select(
         "doc_id", "__part", "start", (F.col("start") + F.col("windows") + length - 1).alias("end")
     )
+    # Stored before texts are shuffled, so the two shuffles don't lie on disk at the same time.
+    spans = materialize(spans, "string_copies")
     # Texts are shuffled once: both kinds of runs, and the cut in the end, read them from the same exchange.
     held = located(docs, contents.filter("contexts > 1").select("first.*", "anchor", "contexts", "copies"))
     stretches = _stretches(held, length, bucket_stretches)
