@@ -1,4 +1,4 @@
-"""Jobs on domains across all lists and exports: contradictions, look-alikes, and what was known at listing."""
+"""Jobs on domains across all lists and exports: contradictions, look-alikes, shared name servers, and what was known at listing."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domainsift.functions.jsondoc import is_json_object, variant_string
+from domainsift.functions.jsondoc import is_json_object, variant_string, variant_type
 from domainsift.operators.domains import latest_before, lookalikes, matching_name
+from domainsift.operators.graph import clusters_by_shared
 from domainsift.plans.datasets import BENIGN_FEEDS
 from domainsift.session import materialize
 from domainsift.sources.records import RDAP_DATE_FIELDS, dns_ns_hosts, parse_docs
@@ -17,6 +18,9 @@ from domainsift.tables import read_table
 # A registration date as the exports write it.
 UTC_DATE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
 
+# A name server used by more domains than this, and by a larger share of all, says nothing about who runs them.
+HUB_DOMAINS, HUB_SHARE = 10, 0.01
+
 
 def domain_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """``domain, source, malicious`` of every record with a name in the lists and exports."""
@@ -69,3 +73,37 @@ def enrich_listed_domains(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_no", F.col("rdap.line_no").alias("rdap_line_no"), F.col("dns.line_no").alias("dns_line_no"), age.alias("age_days"),
         F.col("dns.hosts").alias("name_servers"),
     )
+
+
+def record_name_servers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``domain, malicious, hosts`` of every registration and DNS record with a name; hosts as they are compared."""
+    parts = []
+    for kind, member in (("rdap", "nameservers"), ("dns", "NS")):
+        fields = f"struct<domain_name: variant, {kind}: variant>"
+        exports = read_table(spark, data_dir, f"{kind}_docs").filter(is_json_object(F.col("doc")))
+        read = exports.select("source", F.from_json("doc", fields).alias("d")).select(
+            "source", matching_name(variant_string(F.col("d.domain_name"))).alias("domain"),
+            F.try_variant_get(F.col(f"d.{kind}"), f"$.{member}", "variant").alias("servers"),
+        )
+        listed = F.transform(F.try_variant_get("servers", "$", "array<variant>"), variant_string)
+        hosts = F.when(variant_type(F.col("servers")) == "ARRAY", listed)
+        if kind == "dns":
+            keys = F.map_keys(F.try_variant_get("servers", "$", "map<string,variant>"))
+            hosts = hosts.when(variant_type(F.col("servers")) == "OBJECT", keys)
+        parts.append(read.select("domain", (F.col("source") != "benign").alias("malicious"), F.transform(hosts, matching_name).alias("hosts")))
+    return parts[0].unionByName(parts[1]).filter("domain is not null")
+
+
+def cluster_shared_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domains that share name servers, directly or through others, with how many of their cluster are known threats.
+
+    Large providers serve domains of all kinds and are set aside. A domain without a partner is in no cluster.
+    """
+    records = materialize(record_name_servers(spark, data_dir), "record_name_servers")
+    known = materialize(records.groupBy("domain").agg(F.bool_or("malicious").alias("malicious")), "known_domains")
+    uses = records.select(F.col("domain").alias("node"), F.explode("hosts").alias("item")).filter("item is not null").distinct()
+    found = clusters_by_shared(materialize(uses, "name_server_uses"), known.count(), HUB_DOMAINS, HUB_SHARE)
+    members = found.select(F.col("node").alias("domain"), F.col("component").alias("cluster")).join(known, "domain")
+    # Sizes are summed before they meet the members, so a cluster of any size is spread over many tasks.
+    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("domains"), F.count_if("malicious").alias("malicious"))
+    return members.select("domain", "cluster").join(sizes, "cluster").select("domain", "cluster", "domains", "malicious")

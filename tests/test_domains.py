@@ -120,3 +120,63 @@ def test_what_was_known_at_listing(spark, data_root, folder):
         if latest[1] and latest[1][2].get("NS") is not None:
             hosts = list(latest[1][2]["NS"])
         assert (r.age_days, r.name_servers) == (age, hosts)
+
+
+def clusters(hosts, malicious):
+    """Union-find over domains that share a host which is no hub: {domain: (cluster, domains, malicious)}."""
+    parent = {d: d for d in hosts}
+
+    def top(d):
+        while parent[d] != d:
+            d = parent[d]
+        return d
+
+    for host in set().union(*hosts.values()):
+        users = [d for d in hosts if host in hosts[d]]
+        if len(users) <= 10 or 100 * len(users) <= len(hosts):
+            for d in users:
+                a, b = sorted((top(users[0]), top(d)))
+                parent[b] = a
+    groups = {}
+    for d in hosts:
+        groups.setdefault(top(d), []).append(d)
+    return {d: (c, len(g), len(malicious & set(g))) for c, g in groups.items() if len(g) > 1 for d in g}
+
+
+def test_clusters_of_made_up_domains(spark, tmp_path):
+    def dns(name, ns):
+        return json.dumps({"domain_name": name, "dns": {"NS": ns}})
+
+    def rdap(name, ns):
+        return json.dumps({"domain_name": name, "rdap": {"nameservers": ns}})
+
+    # A host with 11 users is a hub among 19 domains; one with 10 is not.
+    hub = [(dns(f"h{i:02}.test", {"NS.hub.test.": {}}), "benign") for i in range(11)]
+    dns_rows = [*hub, (dns("b.test", {"ns1.x": {}, "ns2.x": None}), "malware"), (dns("C.test.", ["NS2.x.", 5, None, ""]), "benign"),
+                (dns("e.test", "ns1.x"), "benign"), (dns(7, {"ns1.x": {}}), "benign"), ("{", "benign"), (None, "benign")]
+    rdap_rows = [(rdap("www.a.test", ["ns1.x"]), "benign"), (rdap("a.test", ["ns1.x"]), "phishing"), (rdap("d.test", {"ns1.x": 1}), "benign"),
+                 (rdap("f.test", ["5", None]), "benign"), (rdap("g.test", None), "benign"), ('{"domain_name": "i.test"}', "benign")]
+    for name, rows in (("rdap", rdap_rows), ("dns", dns_rows)):
+        spark.createDataFrame(rows, "doc string, source string").write.parquet(f"{tmp_path}/{name}_docs.parquet")
+    found = {r.domain: tuple(r)[1:] for r in domains.cluster_shared_infrastructure(spark, str(tmp_path)).collect()}
+    assert found == {d: ("a.test", 3, 2) for d in ("a.test", "b.test", "c.test")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clusters_equal_union_find(spark, data_root, folder):
+    folder = f"{data_root}/{folder}"
+    hosts, malicious = {}, set()
+    for kind, member in (("rdap", "nameservers"), ("dns", "NS")):
+        for r in spark.read.parquet(f"{folder}/{kind}_docs.parquet").collect():
+            try:
+                doc = json.loads(r.doc or "")
+            except ValueError:
+                continue
+            name = plain(doc.get("domain_name")) if isinstance(doc, dict) else None
+            if name:
+                held = (doc.get(kind) or {}).get(member)
+                hosts.setdefault(name, set()).update(filter(None, map(plain, held or ())))
+                malicious |= {name} if r.source != "benign" else set()
+    rows = domains.cluster_shared_infrastructure(spark, folder).collect()
+    found = {r.domain: tuple(r)[1:] for r in rows}
+    assert len(found) == len(rows) and found == clusters(hosts, malicious) and found
