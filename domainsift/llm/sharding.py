@@ -4,67 +4,79 @@ Documents with equal texts are indivisible groups, so copies never part. Groups
 best-fit decreasing: largest first, each into the fullest shard that still has room, found in a sorted
 list of remaining capacities. The smallest capacity that needs no further shard is used.
 
-Only groups that could unbalance a shard are placed one by one; there can be no more than
-``shards * FINENESS`` of them. All smaller ones are first bundled by hash into a fixed number of parcels.
+Groups of equal size are interchangeable, so the plan is made from the number of groups of each size, and groups take
+their places by their rank within their size. A corpus of b bytes has fewer than sqrt(2 b) different sizes,
+and in practice no more than its longest text has bytes.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domainsift.llm.tables import numbered, with_part
+from domainsift.llm.tables import map_batches, numbered, with_part
 from domainsift.session import materialize
 
 SHARDS = 40
 
-# A group smaller than this part of a shard travels in a parcel.
-FINENESS = 4096
-PARCELS = 16_384
-
 # Bytes that a record needs beside its text.
 ROW_OVERHEAD = 16
 
 
-def _best_fit(sizes: list[int], bins: int, capacity: int) -> list[int] | None:
-    """The bin of each item, given by falling size; None if they don't fit."""
-    room = [(capacity, b) for b in range(bins)]
-    placed = []
-    for size in sizes:
-        at = bisect_left(room, (size, -1))
-        if at == len(room):
-            return None
-        left, chosen = room.pop(at)
-        insort(room, (left - size, chosen))
-        placed.append(chosen)
-    return placed
-
-
-def place_groups(sizes: list[int], bins: int) -> list[int]:
-    """The bin of each item, given by falling size, with bins filled as evenly as best fit allows.
+def best_fit(sizes: Sequence[tuple[int, int]], bins: int, capacity: int) -> list[tuple[int, int, int]] | None:
+    """Place groups, given as (size, number) by falling size; None if they don't fit.
 
-    Items larger than an even share of what is left get a bin of their own.
+    A row (size, rank, bin) says that from ``rank`` on, groups of this size go into ``bin``. Once a group has entered the fullest bin
+    with room, that bin stays the fullest, so it takes equal groups until it has no more room for one.
     """
-    alone, left = 0, sum(sizes)
-    while alone < min(len(sizes), bins - 1) and sizes[alone] * (bins - alone) > left:
-        left -= sizes[alone]
-        alone += 1
-    even, slack = -(-left // (bins - alone)), 0
-    while True:
-        placed = _best_fit(sizes[alone:], bins - alone, even + slack)
-        if placed is not None:
-            return [*range(alone), *(alone + b for b in placed)]
+    room = [(capacity, b) for b in range(bins)]
+    plan = []
+    for size, number in sizes:
+        rank = 0
+        while rank < number:
+            at = bisect_left(room, (size, -1))
+            if at == len(room):
+                return None
+            left, chosen = room.pop(at)
+            taken = min(number - rank, left // size)
+            insort(room, (left - taken * size, chosen))
+            plan.append((size, rank, chosen))
+            rank += taken
+    return plan
+
+
+def place_groups(counts: dict[int, int], bins: int) -> np.ndarray:
+    """Rows (size, rank, bin) as of :func:`best_fit`, with bins filled as evenly as best fit allows.
+
+    ``counts`` has the number of groups of each size. Groups larger than an even share of what is left get a bin of their own.
+    """
+    sizes = sorted(counts.items(), reverse=True)
+    alone, left = [], sum(size * number for size, number in sizes)
+    while sizes and len(alone) < bins - 1 and sizes[0][0] * (bins - len(alone)) > left:
+        size, number = sizes[0]
+        alone.append((size, counts[size] - number, len(alone)))
+        left -= size
+        sizes[:1] = [(size, number - 1)] if number > 1 else []
+    shared = bins - len(alone)
+    even, slack = -(-left // shared), 0
+    while (placed := best_fit(sizes, shared, even + slack)) is None:
         slack = max(1, even // 100_000, slack * 2)
+    # Groups of one size may be split between bins of their own and shared ones.
+    first = {size: counts[size] - number for size, number in sizes[:1]}
+    plan = alone + [(size, rank + first.get(size, 0), len(alone) + b) for size, rank, b in placed]
+    return np.array(sorted(plan), np.int64).reshape(-1, 3)
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """(doc_id, __part, size, text_crc32, shard, slot) for every document.
 
     ``size`` is the text's UTF-8 length plus 16; ``slot`` numbers the rows of a shard from 0. Null
-    texts count as empty and are one group with them. Repeated rows each get a slot.
+    texts count as empty and are one group with them. Repeated rows each get a slot. No documents give no rows.
     """
     text = F.coalesce("text", F.lit(""))
     rows = with_part(docs.withColumn("text", text)).select(
@@ -72,24 +84,19 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         F.crc32("text").alias("text_crc32"), F.xxhash64("text").alias("group"),
     )
     rows = materialize(rows, "shard_rows")
-    groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("size")), "shard_groups")
-    total = groups.agg(F.sum("size")).first()[0] or 0
-    large = F.col("size") * shards * FINENESS >= total
-    single = groups.filter(large).select("group", "size").toPandas()
-    parcel = F.pmod("group", F.lit(PARCELS))
-    bundled = groups.filter(~large).groupBy(parcel.alias("group")).agg(F.sum("size").alias("size")).toPandas()
-    plan = pd.concat([single.assign(single=True), bundled.assign(single=False)]).astype({"group": "int64", "size": "int64"})
-    plan = plan.sort_values(["size", "group", "single"], ascending=[False, True, True])
-    plan["shard"] = pd.Series(place_groups(plan["size"].tolist(), shards), index=plan.index, dtype="int32") if len(plan) else 0
-
-    def shard_of(own: bool) -> DataFrame:
-        name = "own_shard" if own else "parcel_shard"
-        found = plan.loc[plan["single"] == own, ["group", "shard"]]
-        table = docs.sparkSession.createDataFrame(found, "group long, shard int").withColumnRenamed("shard", name)
-        return F.broadcast(table if own else table.withColumnRenamed("group", "parcel"))
-
-    placed = rows.join(shard_of(True), "group", "left").withColumn("parcel", parcel).join(shard_of(False), "parcel", "left")
-    placed = placed.select(
-        "doc_id", "__part", "size", "text_crc32", F.coalesce("own_shard", "parcel_shard").alias("shard")
-    )
-    return numbered(placed, "shard", ["doc_id", "__part"], "slot")
+    groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("group_size")), "shard_groups")
+    counts = groups.groupBy("group_size").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    plan = place_groups(dict(zip(counts["group_size"].tolist(), counts["n"].tolist(), strict=True)), shards)
+    sizes = np.unique(plan[:, 0])
+    # The place of a size and a rank in one number, which grows with both.
+    starts = (np.searchsorted(sizes, plan[:, 0]) << 38) + plan[:, 1]
+    sent = docs.sparkSession.sparkContext.broadcast((sizes, starts, plan[:, 2].astype(np.int32)))
+
+    def place(batch: pa.RecordBatch) -> dict:
+        sizes, starts, shard = sent.value
+        size, rank = (batch.column(c).to_numpy() for c in ("group_size", "rank"))
+        return {"group": batch.column("group"), "shard": shard[np.searchsorted(starts, (np.searchsorted(sizes, size) << 38) + rank, "right") - 1]}
+
+    placed = map_batches(numbered(groups, "group_size", ["group"], "rank"), place, "group long, shard int")
+    found = rows.join(placed, "group").select("doc_id", "__part", "size", "text_crc32", "shard")
+    return numbered(found, "shard", ["doc_id", "__part"], "slot")

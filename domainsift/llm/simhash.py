@@ -19,9 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domainsift.llm.components import components
 from domainsift.llm.tables import attach, map_batches, whole_groups, with_part
 from domainsift.llm.textarrays import text_slices
+from domainsift.operators.graph import components
 from domainsift.session import materialize
 
 SHINGLE_WORDS, MAX_BITS, HASH_SEED = 4, 4, 42

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from domainsift.llm import cotraining, decontaminate, language, packing, passages, quality_rules, sharding, simhash, suffixes
-from domainsift.llm.components import components
 from domainsift.llm.queries import tokenizer_path
 from domainsift.llm.token_totals import TokenTotals, signed_changes
+from domainsift.operators.graph import components
 
 SCHEMA = "doc_id long, text string"
 
@@ -135,8 +135,38 @@ def test_shards_hold_whole_groups_of_even_size(corpus):
     for shard in sizes:
         slots = sorted(r.slot for r in found if r.shard == shard)
         assert slots == list(range(len(slots)))
-    placed = sharding.place_groups([90, 5, 5, 5, 5], 3)
-    assert Counter(placed) == {0: 1, 1: 2, 2: 2}
+
+
+def test_groups_are_placed_by_their_own_size():
+    def items(counts, bins):
+        """The plan spelt out: (size, bin) of every group."""
+        plan, found = sharding.place_groups(counts, bins).tolist(), []
+        for size, n in counts.items():
+            starts = [(first, shard) for s, first, shard in plan if s == size] + [(n, None)]
+            assert starts[0][0] == 0 and starts == sorted(starts, key=lambda s: s[0])
+            found += [(size, shard) for (a, shard), (b, _) in zip(starts, starts[1:], strict=False) for _ in range(a, b)]
+        return found
+
+    assert Counter(shard for _, shard in items({90: 1, 5: 4}, 3)) == {0: 1, 1: 2, 2: 2}
+    assert items({}, 3) == [] and items({7: 1}, 3) == [(7, 0)]
+    draw = random.Random(5)
+    for bins in (1, 2, 7, 40):
+        counts = {draw.randrange(1, 10_000): draw.randrange(1, 60) for _ in range(300)}
+        placed, load = items(counts, bins), Counter()
+        for size, shard in placed:
+            load[shard] += size
+        assert Counter(size for size, _ in placed) == counts and len(load) == bins
+        assert max(load.values()) - min(load.values()) <= 0.002 * max(load.values())
+
+    # One by one, each group enters the fullest shard with room for it.
+    capacity, room, counts = 100, [100] * 4, {41: 3, 30: 4, 12: 5, 3: 9}
+    plan = sharding.best_fit(sorted(counts.items(), reverse=True), 4, capacity)
+    spelt = {(size, first): shard for size, first, shard in plan}
+    for size in sorted(counts, reverse=True):
+        for rank in range(counts[size]):
+            shard = spelt.get((size, rank), shard)
+            assert room[shard] == min(r for r in room if r >= size)
+            room[shard] -= size
 
 
 def test_reordered_benchmark_passages_are_found(spark):
