@@ -2,8 +2,8 @@
 
 A document is good if it is labelled so and not toxic. One model sees only the text's characters and the
 words that tell good from bad documents, such as insults, the other only page metadata: source, language, length
-and layout. Labelled documents are few, so in each round either model names the unlabelled documents that it is
-surest of, and the other learns from them. In the end both views are calibrated together on labelled
+and layout. Labelled documents are few, so in each round both models judge all unlabelled documents, and either learns
+from those of each class that the other is surest of. In the end both views are calibrated together on labelled
 documents that neither was fitted on, and score the whole corpus.
 """
 
@@ -22,12 +22,12 @@ from domainsift.llm.tables import map_batches
 from domainsift.llm.textarrays import BYTE_CODES, IS_SPACE, RollingHash, signed, text_slices, word_codes, word_spans
 from domainsift.session import materialize
 
-#: Labelled and unlabelled documents used for fitting, at most about this many of each.
-LABELLED_ROWS, UNLABELLED_ROWS = 8_000, 8_000
+#: Labelled documents used for fitting, at most about this many.
+LABELLED_ROWS = 8_000
 ROUNDS = 3
 
-# Share of the unlabelled documents that each view may name per round, and how sure it must be.
-SHARE_PER_ROUND, SURE = 0.1, 0.95
+#: Documents that either view names for the other in a round, the surest of the whole corpus, and how sure it must be of them.
+NAMED_ROWS, SURE = 800, 0.95
 
 CONTENT_BUCKETS, NAME_BUCKETS = 512, 32
 GRAM_BYTES = 3
@@ -130,6 +130,40 @@ class QualityModel:
     telling: np.ndarray
 
 
+def _linear(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return features @ weights[:-1] + weights[-1]
+
+
+def _chance(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
+
+
+def _named(docs: DataFrame, weights: dict[str, np.ndarray], telling: np.ndarray, quotas: dict[float, int]) -> DataFrame:
+    """Both views of the documents that either is surest of; ``fold`` is the place of that view in ``weights``.
+
+    All documents are judged. Equal ones count once, so a text that was copied often can't crowd out others.
+    """
+    docs = docs.withColumn("key", F.xxhash64("text", "source", "lang"))
+
+    def judge(batch: pa.RecordBatch):
+        for row, *views in _views(batch, telling):
+            found = {name: _chance(_linear(view, w)) for (name, w), view in zip(weights.items(), views, strict=True)}
+            yield {"key": batch.column("key").slice(row, len(views[0]))} | found
+
+    judged = map_batches(docs, judge, "key long, " + ", ".join(f"{name} double" for name in weights))
+    judged = materialize(judged.groupBy("key").agg(*[F.max(name).alias(name) for name in weights]), "quality_chances")
+    chosen = None
+    for fold, name in enumerate(weights):
+        for label, quota in quotas.items():
+            sure = F.col(name) if label else 1 - F.col(name)
+            top = judged.filter(sure >= SURE).orderBy(sure.desc(), "key").limit(quota)
+            top = top.select("key", F.lit(label).alias("label"), F.lit(fold).alias("fold"))
+            chosen = top if chosen is None else chosen.unionByName(top)
+    chosen = materialize(chosen, "quality_named")
+    texts = docs.join(F.broadcast(chosen.select("key").distinct()), "key").dropDuplicates(["key"])
+    return materialize(_pool(texts.join(F.broadcast(chosen), "key"), telling), "quality_taught")
+
+
 def _fit(rows: DataFrame, view: str, label: str = "label"):
     return LogisticRegression(featuresCol=view, labelCol=label, regParam=0.001, maxIter=30, probabilityCol="chance").fit(rows)
 
@@ -145,7 +179,7 @@ def _sampled(rows: int, size: int) -> Column:
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
-    """Fit both views on bounded samples; None if the labels don't hold both classes.
+    """Fit both views on a bounded sample of labels and on what they teach each other; None if the labels don't hold both classes.
 
     ``labels`` has doc_id, ``quality`` (1 good, 0 bad) and ``toxic`` (1 toxic, 0 not). Toxic documents are bad
     ones, whatever their quality. Documents labelled both ways are left out.
@@ -155,31 +189,25 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS
     labels = labels.filter("low = high").select("doc_id", F.col("low").cast("double").alias("label"))
     known = labels.filter(_sampled(LABELLED_ROWS, labels.count()))
     docs = docs.select("doc_id", "source", "lang", "text")
-    spare = F.col("label").isNotNull() | _sampled(UNLABELLED_ROWS, docs.count())
     fold = F.pmod(F.xxhash64(F.lit("fold"), F.col("doc_id").cast("string")), F.lit(4)).cast("int")
-    chosen = docs.join(F.broadcast(known), "doc_id", "left").filter(spare).withColumn("fold", F.coalesce(fold, F.lit(0)))
-    chosen = materialize(chosen.select("source", "lang", "text", "label", "fold"), "quality_sample")
-    telling = telling_words(chosen.filter("label is not null and fold > 0"))
+    chosen = docs.join(F.broadcast(known), "doc_id").select("source", "lang", "text", "label", fold.alias("fold"))
+    chosen = materialize(chosen, "quality_sample")
+    unlabelled = docs.join(F.broadcast(known), "doc_id", "left_anti").select("source", "lang", "text")
+    telling = telling_words(chosen.filter("fold > 0"))
     pool = materialize(_pool(chosen, telling), "quality_pool")
-    fitted, held = pool.filter("label is not null and fold > 0"), pool.filter("label is not null and fold = 0")
-    if min(rows.select("label").distinct().count() for rows in (fitted, held)) < 2:
+    fitted, held = pool.filter("fold > 0"), pool.filter("fold = 0")
+    sizes = [dict(map(tuple, rows.groupBy("label").count().collect())) for rows in (fitted, held)]
+    if min(map(len, sizes)) < 2:
         return None
-    unlabelled = pool.filter("label is null").withColumn("row", F.monotonically_increasing_id())
-    unlabelled = materialize(unlabelled, "quality_unlabelled")
+    # Each class is named as often as it is labelled, so that its share stays as it is.
+    quotas = {label: round(NAMED_ROWS * n / sum(sizes[0].values())) for label, n in sizes[0].items()}
     views = ("content", "metadata")
-    taught = {view: fitted.select("label", *views) for view in views}
-    most = int(SHARE_PER_ROUND * unlabelled.count())
-    for last in [False] * rounds + [True]:
-        models = {view: _fit(taught[view], view) for view in views}
-        if last:
-            break
-        for view, other in (views, views[::-1]):
-            chance = F.element_at(F.col("chance_list"), 2)
-            named = models[view].transform(unlabelled).withColumn("chance_list", vector_to_array("chance"))
-            named = named.withColumn("sure", F.greatest(chance, 1 - chance)).filter(F.col("sure") >= SURE)
-            named = named.orderBy(F.desc("sure"), "row").limit(most)
-            named = named.select((chance > 0.5).cast("double").alias("label"), *views)
-            taught[other] = materialize(fitted.select("label", *views).unionByName(named), "quality_taught")
+    fitted = fitted.select("label", *views)
+    models = {view: _fit(fitted, view) for view in views}
+    for _ in range(rounds):
+        named = _named(unlabelled, {view: _weights(models[view]) for view in views}, telling, quotas)
+        taught = [named.filter(F.col("fold") == fold).select("label", *views) for fold in range(2)]
+        models = {view: _fit(fitted.unionByName(other), view) for view, other in zip(views, taught[::-1], strict=True)}
     margins = held
     for view in views:
         margins = models[view].setRawPredictionCol(f"{view}_raw").setPredictionCol(f"{view}_class").setProbabilityCol(
@@ -197,20 +225,14 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def linear(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return features @ weights[:-1] + weights[-1]
-
-    def chance(margin: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
-
     def score(batch: pa.RecordBatch):
         for row, content, metadata in _views(batch, np.zeros(0, np.int64) if model is None else model.telling):
             if model is None:
                 margins = [np.zeros(len(content))] * 3
             else:
-                margins = [linear(content, model.content), linear(metadata, model.metadata)]
-                margins.append(linear(np.stack(margins, axis=1), model.combined))
-            found = [chance(m) for m in margins]
+                margins = [_linear(content, model.content), _linear(metadata, model.metadata)]
+                margins.append(_linear(np.stack(margins, axis=1), model.combined))
+            found = [_chance(m) for m in margins]
             yield {
                 "doc_id": batch.column("doc_id").slice(row, len(content)), "content_score": found[0],
                 "metadata_score": found[1], "quality_score": found[2], "kept": found[2] >= 0.5,
