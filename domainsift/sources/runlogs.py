@@ -131,8 +131,10 @@ class _LogFolder:
         return self._hadoop.Path(folder, name)
 
     def replace(self, source, target) -> None:
+        """Put a file in place by one rename. The plain one is the quickest; some stores refuse it where a file is already."""
         self.files.mkdirs(target.getParent())
-        self._context.rename(source, target, self._overwrite)
+        if not self.files.rename(source, target):
+            self._context.rename(source, target, self._overwrite)
 
     def _record(self, batch: str, state: str):
         return self.path(self._records, f"{quote(batch, safe='')}.{state}")
@@ -192,7 +194,9 @@ def append_lines(rows: DataFrame, root: str, batch: str | None = None) -> None:
     whole = F.concat_ws("\n", before, F.array_join("new", "\n"))
     aside = f"_{uuid4().hex}"
     written = folder.path(folder.root, aside)
-    new.join(held, "file_path", "left").select("file_path", whole.alias("value")).write.partitionBy("file_path").text(written.toString())
+    files = new.join(held, "file_path", "left").select("file_path", whole.alias("value"))
+    # Tasks put their files there themselves: none counts before the batch is recorded.
+    files.write.partitionBy("file_path").option("mapreduce.fileoutputcommitter.algorithm.version", "2").text(written.toString())
     folder.record(batch, "ready", aside)
     folder.finish(batch, aside)
     folder.files.delete(written, True)
