@@ -195,8 +195,10 @@ def append_lines(rows: DataFrame, root: str, batch: str | None = None) -> None:
     aside = f"_{uuid4().hex}"
     written = folder.path(folder.root, aside)
     files = new.join(held, "file_path", "left").select("file_path", whole.alias("value"))
+    # Opening a file takes longer than writing its few lines, so files are spread over all cores however small they are.
+    spread = files.repartition(spark.sparkContext.defaultParallelism).write.partitionBy("file_path")
     # Tasks put their files there themselves: none counts before the batch is recorded.
-    files.write.partitionBy("file_path").option("mapreduce.fileoutputcommitter.algorithm.version", "2").text(written.toString())
+    spread.option("mapreduce.fileoutputcommitter.algorithm.version", "2").text(written.toString())
     folder.record(batch, "ready", aside)
     folder.finish(batch, aside)
     folder.files.delete(written, True)

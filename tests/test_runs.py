@@ -131,3 +131,20 @@ def test_interrupted_append_is_completed_once(spark, tmp_path, monkeypatch):
     assert lines() == [(1, 2)] * 4
     append_lines(rows(3), root)
     assert lines() == [(1, 2, 3)] * 4
+
+
+def test_many_small_logs_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    values = (1, 0.5, 0.5, 0.9, 0.9, 0.9, 0.9, "2025-01-01 00:00:00")
+    names = [f"logs/geo/malware_m{i}_20250101_000000.csv" for i in range(40)]
+    rows = spark.createDataFrame([(n, "r", *values) for n in names], "file_path string, " + LOG_SCHEMA)
+    parts, replace = set(), runlogs._LogFolder.replace
+
+    def note(self, source, target):
+        if target.getName().endswith(".csv"):
+            parts.add(source.getName())
+        replace(self, source, target)
+
+    monkeypatch.setattr(runlogs._LogFolder, "replace", note)
+    append_lines(rows, str(tmp_path))
+    assert len(parts) > 1
+    assert read_run_logs(spark, str(tmp_path)).count() == 40
