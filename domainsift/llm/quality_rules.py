@@ -32,9 +32,6 @@ LANGUAGES = 128
 # Average log ratio per word and word pair below which a document is dropped.
 MIN_RATIO = -0.1
 
-# Trusted ids are sent to all tasks; more labelled rows than this are thinned by a hash.
-TRUSTED_ROWS = 50_000
-
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 
 _SYMBOLS = np.zeros(256, bool)
@@ -100,13 +97,14 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
     return np.log((trusted + PRIOR_COUNT) / (expected + PRIOR_COUNT))
 
 
-def mark_trusted(docs: DataFrame, labels: DataFrame, rows: int = TRUSTED_ROWS) -> DataFrame:
-    """Flag documents labelled good and not toxic, about ``rows`` of them at most."""
+def mark_trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Flag all documents labelled good and not toxic.
+
+    Their ids are stored first. So Spark knows their size, and moves the texts only if the ids are too many to send to all tasks.
+    """
     good = labels.filter("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
-    share = min(1.0, rows / max(1, good.count()))
-    good = good.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    good = good.withColumn("trusted", F.lit(True))
-    marked = docs.drop("trusted").join(F.broadcast(good), "doc_id", "left")
+    good = materialize(good, "trusted_ids").withColumn("trusted", F.lit(True))
+    marked = docs.drop("trusted").join(good, "doc_id", "left")
     return marked.withColumn("trusted", F.coalesce("trusted", F.lit(False)))
 
 

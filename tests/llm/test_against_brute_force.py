@@ -226,3 +226,10 @@ def test_token_totals_follow_changes_once(spark, tmp_path):
     assert totals.commit("day-2", signed_changes(old, new))
     found = {tuple(r) for r in totals.totals().collect()}
     assert found == {("a", "en", "v1", 1, 12), ("a", None, "v1", 1, 5), ("a", "en", "v2", 1, 1)}
+
+
+def test_every_trusted_label_counts(spark):
+    """However many documents are labelled good, all of them are the trusted text."""
+    docs = spark.range(120_000).selectExpr("id as doc_id", "'a' as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) as quality", "0 as toxic")
+    assert quality_rules.mark_trusted(docs, labels).filter("trusted").count() == 60_000
