@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from domainsift.functions.slices import map_slices
 from domainsift.functions.text import NA
 
 # Entity roles rendered into RDAP text, each with the fixed key list of its entities.
@@ -101,7 +102,7 @@ def rendered_fields(doc: Column, dialect: str) -> Column:
 
     @F.arrow_udf(FIELDS_TYPE)
     def render(docs: pa.Array) -> pa.Array:
-        return pa.array([fields(d) for d in docs.to_pylist()], schema)
+        return map_slices(fields, docs, schema)
 
     return render(doc)
 
@@ -143,6 +144,6 @@ def flattened_cells(doc: Column) -> Column:
 
     @F.arrow_udf(CELLS_TYPE)
     def flatten(docs: pa.Array) -> pa.Array:
-        return pa.array([cells(d) for d in docs.to_pylist()], schema)
+        return map_slices(cells, docs, schema)
 
     return flatten(doc)
