@@ -1,6 +1,8 @@
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from domainsift.functions.slices import SLICE_ROWS, map_slices
+from domainsift.operators.subwords import subword_tokens
 
 
 def test_only_one_slice_is_held_as_python_objects():
@@ -20,3 +22,9 @@ def test_only_one_slice_is_held_as_python_objects():
     assert out.to_pylist() == [{"n": i} for i in range(n)]
     assert alive[1] <= 2 * SLICE_ROWS
     assert len(map_slices(Row, pa.array([], pa.int64()), out.type)) == 0
+
+
+def test_long_batches_keep_rows_and_tokens_together(spark):
+    texts = spark.range(0, 1000, 1, 1).select("id", F.concat(F.lit("ab"), F.col("id")).alias("text"))
+    rows = texts.select("id", subword_tokens(F.col("text"), ["ab", *(f"##{d}" for d in range(10))]).alias("tokens")).collect()
+    assert all(r.tokens == ["ab", *(f"##{d}" for d in str(r.id))] for r in rows) and len(rows) == 1000
