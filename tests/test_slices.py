@@ -2,7 +2,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from domainsift.functions.slices import SLICE_ROWS, map_slices
-from domainsift.operators.subwords import subword_tokens
+from domainsift.operators.subwords import subword_tokens, word_cutter
 
 
 def test_only_one_slice_is_held_as_python_objects():
@@ -28,3 +28,8 @@ def test_long_batches_keep_rows_and_tokens_together(spark):
     texts = spark.range(0, 1000, 1, 1).select("id", F.concat(F.lit("ab"), F.col("id")).alias("text"))
     rows = texts.select("id", subword_tokens(F.col("text"), ["ab", *(f"##{d}" for d in range(10))]).alias("tokens")).collect()
     assert all(r.tokens == ["ab", *(f"##{d}" for d in str(r.id))] for r in rows) and len(rows) == 1000
+
+
+def test_words_share_the_listed_pieces():
+    cut = word_cutter(["abc", "##xyz"])
+    assert all(a is b for a, b in zip(cut("abcxyz"), cut("abcxyz"), strict=True))
