@@ -34,6 +34,9 @@ MIN_RATIO = -0.1
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 
+# Bits of the bitmap that finds probably trusted documents: for each trusted id, and at most (16 MB). A fuller one only lets more texts pass.
+SLOTS_PER_ID, MAX_SLOTS = 16, 1 << 27
+
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 
@@ -57,7 +60,7 @@ def _language_number(docs: DataFrame) -> Column:
 
 
 def bucket_counts(docs: DataFrame) -> DataFrame:
-    """(bucket, raw, trusted) over all texts; ``docs`` has ``text``, ``lang`` and the flag ``trusted``.
+    """(bucket, raw, trusted) over all texts; ``docs`` comes from :func:`mark_trusted`, with ``text`` and ``lang``.
 
     ``raw`` is weighted so that each language has the same share of it as of the trusted text.
     """
@@ -71,15 +74,16 @@ def bucket_counts(docs: DataFrame) -> DataFrame:
                 starts, ends, first = word_spans(data, offsets)
                 buckets, text = _features(word_codes(data, starts, ends), first)
                 buckets += lang[text + row]
-                np.add.at(totals[0], buckets, 1)
-                np.add.at(totals[1], buckets[trusted[text + row]], 1)
-        held = np.flatnonzero(totals[0])
+                again = trusted[text + row]
+                np.add.at(totals[0], buckets[~again], 1)
+                np.add.at(totals[1], buckets[again], 1)
+        held = np.flatnonzero(totals.any(axis=0))
         yield {
             "lang": (held >> BUCKET_BITS).astype(np.int32), "bucket": (held & ((1 << BUCKET_BITS) - 1)).astype(np.int32),
             "raw": totals[0][held], "trusted": totals[1][held],
         }
 
-    numbered = docs.select("text", "trusted", _language_number(docs).alias("lang"))
+    numbered = docs.select("text", "trusted", _language_number(docs.filter(~F.col("trusted"))).alias("lang"))
     parts = map_batches(numbered, count, "lang int, bucket int, raw long, trusted long", streams=True)
     sums = [F.sum(c).alias(c) for c in ("raw", "trusted")]
     counts = materialize(parts.groupBy("lang", "bucket").agg(*sums), "bucket_counts")
@@ -97,15 +101,28 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
     return np.log((trusted + PRIOR_COUNT) / (expected + PRIOR_COUNT))
 
 
+def may_be_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """All ``docs`` whose doc_id is in ``ids``, and a few others: ids are looked up by hash in a bitmap of bounded size."""
+    slots = min(MAX_SLOTS, max(1, ids.count()) * SLOTS_PER_ID)
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(slots))
+    block, place = F.shiftright(slot, 15), slot.bitwiseAND(32767)
+    maps = ids.groupBy(block.alias("__block")).agg(F.bitmap_construct_agg(place).alias("__map"))
+    byte = F.conv(F.hex(F.substring("__map", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.withColumn("__block", block).join(F.broadcast(maps), "__block")
+    return found.filter(F.getbit(byte, place.bitwiseAND(7).cast("int")) == 1).select(*docs.columns)
+
+
 def mark_trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Flag all documents labelled good and not toxic.
+    """Every document with ``trusted`` false, and once more, with ``trusted`` true, those labelled good and not toxic.
 
-    Their ids are stored first. So Spark knows their size, and moves the texts only if the ids are too many to send to all tasks.
+    Only texts that are probably trusted are moved to meet their labels, so most of the corpus stays where it is read.
     """
+    docs = docs.drop("trusted")
     good = labels.filter("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
-    good = materialize(good, "trusted_ids").withColumn("trusted", F.lit(True))
-    marked = docs.drop("trusted").join(good, "doc_id", "left")
-    return marked.withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    good = materialize(good, "trusted_ids")
+    # An inner join: Spark would move a semi join ahead of the bitmap, and with it all texts.
+    trusted = may_be_listed(docs, good).join(good.hint("merge"), "doc_id")
+    return docs.withColumn("trusted", F.lit(False)).unionByName(trusted.withColumn("trusted", F.lit(True)))
 
 
 def _duplicate_lines(text: bytes) -> int:

@@ -233,3 +233,11 @@ def test_every_trusted_label_counts(spark):
     docs = spark.range(120_000).selectExpr("id as doc_id", "'a' as text")
     labels = docs.selectExpr("doc_id", "int(doc_id % 2) as quality", "0 as toxic")
     assert quality_rules.mark_trusted(docs, labels).filter("trusted").count() == 60_000
+
+
+def test_few_other_texts_move_to_meet_their_labels(spark):
+    docs = spark.range(50_000).selectExpr("id as doc_id", "'a' as text")
+    listed = spark.range(0, 50_000, 10).selectExpr("int(id) as doc_id")
+    found = [r.doc_id for r in quality_rules.may_be_listed(docs, listed).select("doc_id").collect()]
+    assert len(found) == len(set(found)) < 10_000 and set(range(0, 50_000, 10)) <= set(found)
+    assert quality_rules.may_be_listed(docs, listed.limit(0)).count() == 0
