@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from domainsift.llm.tables import map_batches, numbered, with_part
 from domainsift.llm.textarrays import text_slices
-from domainsift.llm.tokenizing import WordEncoder
+from domainsift.llm.tokenizing import ENCODED_BYTES, WordEncoder
 
 SEQUENCE_TOKENS, END_ID = 4096, 1
 
@@ -33,23 +33,21 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TO
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encoder, end = WordEncoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder = WordEncoder(tokenizer_path)
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column("text")):
-                whole, cuts = data.tobytes(), offsets.tolist()
-                found = encoder.encode([whole[a:b] for a, b in zip(cuts, cuts[1:], strict=False)])
-                rows, starts, ids = [], [], []
-                for i, tokens in enumerate(found):
-                    tokens += end
-                    for start in range(0, len(tokens), 4 * length):
-                        rows.append(row + i)
-                        starts.append(start // 4)
-                        ids.append(tokens[start : start + 4 * length])
-                take, starts = pa.array(rows), np.array(starts, np.int64)
+            for row, data, offsets in text_slices(batch.column("text"), ENCODED_BYTES):
+                ids, firsts = encoder.encode(data, offsets)
+                ids = np.insert(ids, firsts[1:], end_id)
+                firsts = firsts + np.arange(len(firsts))
+                pieces = -(-np.diff(firsts) // length)
+                text = np.repeat(np.arange(len(pieces)), pieces)
+                piece = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                cuts = np.append(firsts[text] + piece * length, firsts[-1])
+                take = pa.array(row + text)
                 yield {
                     "doc_id": batch.column("doc_id").take(take), "__part": batch.column("__part").take(take),
-                    "piece": (starts // length).astype(np.int32), "start": starts,
-                    "length": np.array([len(x) // 4 for x in ids], np.int64), "ids": pa.array(ids, pa.binary()),
+                    "piece": piece.astype(np.int32), "start": piece * length, "length": np.diff(cuts),
+                    "ids": pa.Array.from_buffers(pa.large_binary(), len(text), [None, pa.py_buffer(4 * cuts), pa.py_buffer(ids)]),
                 }
 
     schema = f"doc_id {id_type}, __part long, piece int, start long, length long, ids binary"

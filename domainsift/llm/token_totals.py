@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from domainsift.llm.tables import map_batches
 from domainsift.llm.textarrays import text_slices
-from domainsift.llm.tokenizing import WordEncoder
+from domainsift.llm.tokenizing import ENCODED_BYTES, WordEncoder
 
 KEYS = ("source", "lang", "tokenizer")
 SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -29,13 +29,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, version: str) -> DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         encoder = WordEncoder(tokenizer_path)
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column("text")):
-                whole, cuts = data.tobytes(), offsets.tolist()
-                found = encoder.encode([whole[a:b] for a, b in zip(cuts, cuts[1:], strict=False)])
-                kept = {c: batch.column(c).slice(row, len(found)) for c in ("doc_id", "source", "lang")}
-                yield kept | {
-                    "tokenizer": pa.repeat(version, len(found)), "tokens": np.array([len(x) // 4 for x in found], np.int64)
-                }
+            for row, data, offsets in text_slices(batch.column("text"), ENCODED_BYTES):
+                tokens = np.diff(encoder.encode(data, offsets)[1])
+                kept = {c: batch.column(c).slice(row, len(tokens)) for c in ("doc_id", "source", "lang")}
+                yield kept | {"tokenizer": pa.repeat(version, len(tokens)), "tokens": tokens}
 
     schema = f"doc_id {id_type}, source string, lang string, tokenizer string, tokens long"
     return map_batches(docs.select("doc_id", "source", "lang", "text"), count, schema, streams=True)
