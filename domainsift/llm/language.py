@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from domainsift.llm.tables import map_batches
+from domainsift.llm.textarrays import text_slices
 from domainsift.session import materialize
 
 #: Expected number of training documents taken of each language, chosen by a hash of their ids.
@@ -139,9 +140,15 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     given, languages = docs.columns, model.languages
     schema = T.StructType(list(docs.schema.fields)).add("lang_pred", "string").add("score", "double")
 
+    def slices(batches):
+        # Whole texts go back to Spark, which holds each batch it gets in memory outside its heap.
+        for batch in batches:
+            for row, _, offsets in text_slices(batch.column("text")):
+                yield batch.slice(row, len(offsets) - 1)
+
     def name(batches):
         known = None
-        for batch in batches:
+        for batch in slices(batches):
             names, scores = [], []
             for text in batch.column("text"):
                 if known is None or len(known) > _Scores.LIMIT:

@@ -50,10 +50,11 @@ def _fingerprints(texts: list[bytes], shingle: int) -> np.ndarray:
     out = np.zeros(len(texts), np.uint64)
     held = np.flatnonzero(counts)
     if len(held):
-        bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8)).reshape(-1, 64)
-        first = np.cumsum(counts[held]) - counts[held]
-        ones = np.add.reduceat(bits, first, axis=0, dtype=np.int64)
-        out[held] = np.packbits(2 * ones > counts[held, None], axis=1).view(">u8")[:, 0]
+        values, first = np.array(hashes, np.uint64), np.cumsum(counts[held]) - counts[held]
+        # One bit at a time: all at once would take 64 numbers a shingle.
+        for bit in np.arange(64, dtype=np.uint64):
+            ones = np.add.reduceat(values >> bit & np.uint64(1), first).astype(np.int64)
+            out[held] |= (2 * ones > counts[held]).astype(np.uint64) << bit
     return out
 
 
@@ -145,13 +146,14 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         cells.append(F.xxhash64(F.lit(mask), F.col("counts").bitwiseAND(F.lit(mask))))
     grid = grid.select(F.explode(F.array(*cells)).alias("cell"), "fingerprint")
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for table in whole_groups(batches, "cell"):
             cell, found = (table.column(c).to_numpy() for c in ("cell", "fingerprint"))
             a, b = _cell_links(cell, found.view(np.uint64), max_bits)
-            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
+            yield {"a": a.view(np.int64), "b": b.view(np.int64)}
 
-    return grid.repartition("cell").sortWithinPartitions("cell", "fingerprint").mapInArrow(link, "a long, b long")
+    grid = grid.repartition("cell").sortWithinPartitions("cell", "fingerprint")
+    return map_batches(grid, link, "a long, b long", streams=True)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

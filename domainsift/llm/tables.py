@@ -35,15 +35,20 @@ def map_batches(df: DataFrame, function: Callable, schema: T.StructType | str, s
     """``mapInArrow`` for a function that returns columns by name.
 
     ``function`` gets one batch and returns a dict or several; with ``streams`` it gets the
-    iterator over all batches of its task.
+    iterator over all batches of its task. Spark keeps the Python process for later tasks, so memory that
+    Arrow holds in reserve goes back to the system when a task ends.
     """
     schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     types = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in [function(batches)] if streams else map(function, batches):
-            for columns in [found] if isinstance(found, dict) else found:
-                yield pa.RecordBatch.from_arrays([_typed(columns[f.name], f.type) for f in types], types.names)
+        try:
+            for found in [function(batches)] if streams else map(function, batches):
+                for columns in [found] if isinstance(found, dict) else found:
+                    yield pa.RecordBatch.from_arrays([_typed(columns[f.name], f.type) for f in types], types.names)
+        finally:
+            found = columns = None
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
